@@ -157,3 +157,357 @@ def numeric_scale(spark, root):
 
 def carry_rate_report(spark, root):
     return feat.carry_rate_report(feat.carry_labels(Context(spark, root).training(), with_values=True))
+
+
+# ---- approved forecasts and reconciliation ---------------------------------------------------
+
+from pyspark.sql import functions as F  # noqa: E402
+
+from agebook.operators import forecasts as fc  # noqa: E402
+from agebook.operators import merges as mg  # noqa: E402
+from agebook.operators import projection as pj  # noqa: E402
+from agebook.operators import reconcile as rc  # noqa: E402
+from agebook.operators import requests as rq  # noqa: E402
+
+WIDE = ["approval_id", "line", "b0_30", "b31_60", "b61_90", "b90_plus"]
+
+
+class Approved:
+    """The newest approved forecasts with their derived control totals."""
+
+    def __init__(self, c: Context):
+        self.c = c
+        self.f = fc.approved_forecast(c.t.approvals)
+        self.targets = fc.column_targets(self.f)
+        self.rt = rc.row_totals(self.f)
+
+    def prior(self):
+        return fc.approval_prior(self.f, self.c.stored())
+
+    def caps(self):
+        return fc.caps_attach(self.f, self.prior(), self.c.corrections)
+
+
+def row_totals(spark, root):
+    a = Approved(Context(spark, root))
+    return a.rt.select(*WIDE, "b_current", "total")
+
+
+def scale_columns(spark, root):
+    a = Approved(Context(spark, root))
+    return rc.scale_columns(a.rt, a.targets).select(*WIDE)
+
+
+def _spread(a):
+    return rc.spread_residual(rc.scale_columns(a.rt, a.targets), a.targets)
+
+
+def spread_residual(spark, root):
+    return _spread(Approved(Context(spark, root))).select(*WIDE)
+
+
+def _trim(a):
+    return rc.trim_excess(_spread(a), a.targets)
+
+
+def trim_excess(spark, root):
+    return _trim(Approved(Context(spark, root))).select(*WIDE)
+
+
+def adjustment_row(spark, root):
+    a = Approved(Context(spark, root))
+    return rc.adjustment_row(_trim(a), a.targets)
+
+
+def cap_redistribute(spark, root):
+    a = Approved(Context(spark, root))
+    return rc.cap_redistribute(a.rt, a.caps())
+
+
+def fresh_sweep(spark, root):
+    a = Approved(Context(spark, root))
+    return rc.fresh_sweep(a.rt, a.caps(), a.targets)
+
+
+def capped_rebalance(spark, root):
+    a = Approved(Context(spark, root))
+    return rc.capped_rebalance(a.rt, a.caps(), a.targets).select(
+        *WIDE, "b_current", "total", *[f"short_{c}" for c in rc.DRIFT_ORDER])
+
+
+def unit_drift(spark, root):
+    a = Approved(Context(spark, root))
+    return rc.unit_drift(a.rt, a.caps(), a.targets).select(*WIDE)
+
+
+def consolidate_small(spark, root):
+    a = Approved(Context(spark, root))
+    return rc.consolidate_small(a.f, max_small=25)
+
+
+def caps_attach(spark, root):
+    return Approved(Context(spark, root)).caps()
+
+
+def new_row_rule(spark, root):
+    c = Context(spark, root)
+    a = Approved(c)
+    return fc.new_row_rule(a.f, a.prior(), c.corrections)
+
+
+def report_order(spark, root):
+    c = Context(spark, root)
+    a = Approved(c)
+    return fc.report_order(a.f, a.prior(), c.corrections)
+
+
+def gap_candidates(spark, root):
+    c = Context(spark, root)
+    a = Approved(c)
+    return fc.gap_candidates(a.f, rep.customer_recency(c.training()), c.corrections)
+
+
+def adjustment_candidate(spark, root):
+    c = Context(spark, root)
+    a = Approved(c)
+    adjusted = rc.adjustment_row(_trim(a), a.targets)
+    return fc.adjustment_candidate(a.f, a.prior(), c.stored(), adjusted, c.corrections)
+
+
+def empty_bucket_repair(spark, root):
+    return fc.empty_bucket_repair(Approved(Context(spark, root)).f)
+
+
+def reconcile(spark, root):
+    """Approved forecasts reconciled to their control totals, with the
+    adjustment line, then checked column by column."""
+    a = Approved(Context(spark, root))
+    from agebook.plans.balance import reconcile_report
+    rows, _checks = reconcile_report(a.rt, a.targets, a.caps(), gid="approval_id", with_columns=True)
+    return rows
+
+
+def approve_forecast(spark, root):
+    return mg.approved_rows(Context(spark, root).t.approvals)
+
+
+def report_json(spark, root):
+    latest = fc.newest_approvals(Context(spark, root).t.approvals)
+    from agebook.sources.reports import report_records
+    return report_records(latest)
+
+
+# ---- forecast requests -----------------------------------------------------------------------
+
+class Requests:
+    """Validated forecast requests with their prior month."""
+
+    def __init__(self, c: Context):
+        self.c = c
+        t = c.t
+        self.validated = rq.request_validate(t.forecast_requests, t.tenants, t.model_registry, t.ar_ledger)
+        self.valid = rq.valid_requests(t.forecast_requests, self.validated)
+        self.resolved = rq.target_resolve(self.valid)
+        self._prior = None
+
+    def prior(self):
+        if self._prior is None:
+            self._prior, self.rejected = rq.prior_month(self.valid, self.c.stored())
+        return self._prior
+
+    def prior_p(self):
+        return rq.prior_rows(self.prior())
+
+    def split(self):
+        return rq.entry_split(self.valid, self.prior(), self.c.corrections)
+
+    def overrides(self):
+        return pj.latest_entry_per_key(self.split().where("matched"))
+
+
+def request_validate(spark, root):
+    return Requests(Context(spark, root)).validated
+
+
+def target_resolve(spark, root):
+    return Requests(Context(spark, root)).resolved
+
+
+def prior_month(spark, root):
+    return Requests(Context(spark, root)).prior().select(*rq.PRIOR_COLS)
+
+
+def entry_split(spark, root):
+    return Requests(Context(spark, root)).split().drop("ckey")
+
+
+def carry_score(spark, root):
+    r = Requests(Context(spark, root))
+    return rq.carry_score(r.prior(), r.valid)
+
+
+PJ = ["request_id", "row_ord"]
+
+
+def roll_forward(spark, root):
+    return pj.roll_forward(Requests(Context(spark, root)).prior_p()).select(*PJ, *pj.NEW)
+
+
+def _limited(r):
+    return pj.carry_limits(pj.roll_forward(r.prior_p()))
+
+
+def carry_limits(spark, root):
+    return _limited(Requests(Context(spark, root))).select(*PJ, *pj.NEW)
+
+
+def total_limit(spark, root):
+    return pj.total_limit(_limited(Requests(Context(spark, root)))).select(*PJ, *pj.NEW)
+
+
+def override_capped(spark, root):
+    c = Context(spark, root)
+    r = Requests(c)
+    return pj.override_capped(_limited(r), r.overrides(), c.corrections).select(
+        *PJ, "n0_30", "is_override", "protected_0_30")
+
+
+def override_revive(spark, root):
+    c = Context(spark, root)
+    r = Requests(c)
+    ov = r.overrides()
+    remaining = pj.total_limit(pj.override_capped(_limited(r), ov, c.corrections))
+    return pj.override_revive(pj.roll_forward(r.prior_p()), remaining, ov, c.corrections).select(
+        *PJ, "description", *pj.NEW, "is_override", "protected_0_30")
+
+
+def _shifted(r):
+    return pj.shift_forward(r.prior_p(), r.resolved, rep.recent_weights(r.c.stored()))
+
+
+def shift_forward(spark, root):
+    return _shifted(Requests(Context(spark, root))).select(*PJ, "description", *pj.NEW)
+
+
+def _exact(r):
+    return pj.override_exact(_shifted(r), r.overrides(), r.c.corrections)
+
+
+def override_exact(spark, root):
+    return _exact(Requests(Context(spark, root))).select(*PJ, *pj.NEW, "is_override")
+
+
+def entry_merge(spark, root):
+    r = Requests(Context(spark, root))
+    new = r.split().where(~F.col("matched"))
+    return pj.entry_merge(_exact(r), new)
+
+
+def target_check(spark, root):
+    c = Context(spark, root)
+    r = Requests(c)
+    latest = fc.approved_forecast(c.t.approvals)
+    req = r.valid.select("request_id", "client_id", "month")
+    f = latest.join(req, ["client_id", "month"]).select("request_id", *rc.AGED)
+    return rc.target_check(f, r.resolved)
+
+
+# ---- workbook ingest ------------------------------------------------------------------------
+
+from agebook.operators import ingest as ig  # noqa: E402
+from agebook.sources import exports as ex  # noqa: E402
+
+
+class Upload:
+    """Excel cells with their detected headers, roles and months."""
+
+    def __init__(self, c: Context):
+        self.c = c
+        self.cells, self.rejected = ig.workbook_scan(c.t.sheet_cells)
+        self.headers = ig.header_detect(self.cells)
+        self.months = ig.sheet_month(self.cells)
+
+    def roles(self):
+        return ig.column_roles(self.cells, self.headers)
+
+    def standardized(self):
+        return ig.ledger_standardize(self.cells, self.headers, self.roles(), self.months)
+
+    def filtered(self):
+        return ig.total_derive(ig.row_filter(self.standardized()))
+
+
+STD_COLS = ["upload_id", "sheet_idx", "row_idx", "month", "client_name", "description", "b_current", "b0_30",
+            "b31_60", "b61_90", "b90_plus", "reported_total"]
+
+
+def workbook_scan(spark, root):
+    return Upload(Context(spark, root)).cells
+
+
+def header_detect(spark, root):
+    return Upload(Context(spark, root)).headers
+
+
+def header_reframe(spark, root):
+    u = Upload(Context(spark, root))
+    return ig.header_reframe(u.cells, u.headers)
+
+
+def column_roles(spark, root):
+    return Upload(Context(spark, root)).roles()
+
+
+def sheet_month(spark, root):
+    return Upload(Context(spark, root)).months
+
+
+def amount_clean(spark, root):
+    return ig.amount_clean(Context(spark, root).t.sheet_cells)
+
+
+def ledger_standardize(spark, root):
+    return Upload(Context(spark, root)).standardized().select(*STD_COLS)
+
+
+def row_filter(spark, root):
+    return ig.row_filter(Upload(Context(spark, root)).standardized()).select(
+        "upload_id", "sheet_idx", "row_idx", "keep_upload", "keep_batch")
+
+
+def total_derive(spark, root):
+    return ig.total_derive(Upload(Context(spark, root)).standardized()).select(
+        "upload_id", "sheet_idx", "row_idx", "total_upload", "total_batch")
+
+
+def aging_reshape(spark, root):
+    return ig.aging_reshape(Upload(Context(spark, root)).filtered())
+
+
+def ingest_stats(spark, root):
+    u = Upload(Context(spark, root))
+    return ig.ingest_stats(u.cells, u.headers, u.months, u.filtered())
+
+
+def client_resolve(spark, root):
+    c = Context(spark, root)
+    return mg.client_resolve(c.t.sheet_cells, c.t.tenants)
+
+
+def batch_ingest(spark, root):
+    c = Context(spark, root)
+    return ig.batch_ingest(c.t.sheet_cells, c.corrections)
+
+
+def export_text_ingest(spark, root):
+    c = Context(spark, root)
+    return ex.export_text_ingest(c.t.export_texts, c.corrections)
+
+
+def record_import(spark, root):
+    c = Context(spark, root)
+    return ex.record_import(c.t.record_batches, c.corrections).drop("received_at")
+
+
+def upsert_actuals(spark, root):
+    return mg.upsert_actuals(mg.flat_loads(Context(spark, root).t.ar_ledger))

@@ -91,7 +91,8 @@ def prior_month(valid: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFra
     time, then name. Requests with no such rows are rejected as
     ``no_prior_month``.
     """
-    req = valid.select("request_id", "client_id", F.add_months("month", -1).alias("month"))
+    req = valid.select("request_id", "client_id", F.col("month").alias("target_month"),
+                       F.add_months("month", -1).alias("month"))
     rows = req.join(stored, ["client_id", "month"])
     w = Window.partitionBy("request_id").orderBy("created_at", "description")
     rows = rows.withColumn("row_ord", F.row_number().over(w).cast("int"))
@@ -143,7 +144,7 @@ def carry_score(prior: DataFrame, valid: DataFrame, scores: DataFrame | None = N
     """Prior rows whose carry probability reaches the request's threshold
     (clamped to [0, 1]). ``scores`` may supply (request_id, row_ord,
     carry_proba) from a trained model; otherwise a key hash stands in."""
-    df = prior.join(valid.select("request_id", "threshold", F.col("month").alias("target_month")), "request_id")
+    df = prior.join(valid.select("request_id", "threshold"), "request_id")
     if scores is None:
         df = df.withColumn("carry_proba", carry_proba("client_id", month_text(F.col("target_month")), "description"))
     else:
