@@ -511,3 +511,23 @@ def record_import(spark, root):
 
 def upsert_actuals(spark, root):
     return mg.upsert_actuals(mg.flat_loads(Context(spark, root).t.ar_ledger))
+
+
+# ---- model quality ---------------------------------------------------------------------------
+
+from agebook.operators import metrics as mt  # noqa: E402
+
+
+def carry_metrics(spark, root):
+    tr = Context(spark, root).training()
+    test = _carry_split(tr).where(F.col("split") == "test")
+    labels = feat.carry_labels(tr)
+    rows = test.select("client_id", "month", "description").join(labels, ["client_id", "month", "description"])
+    return mt.carry_metrics(mt.stand_in_carry_score(rows))
+
+
+def bucket_metrics(spark, root):
+    tr = Context(spark, root).training()
+    targets = feat.next_month_targets(tr)
+    test = feat.month_split(targets).where(F.col("split") == "test")
+    return mt.bucket_metrics(mt.stand_in_bucket_predictions(test))
