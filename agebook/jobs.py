@@ -531,3 +531,62 @@ def bucket_metrics(spark, root):
     targets = feat.next_month_targets(tr)
     test = feat.month_split(targets).where(F.col("split") == "test")
     return mt.bucket_metrics(mt.stand_in_bucket_predictions(test))
+
+
+# ---- streams ---------------------------------------------------------------------------------
+
+from agebook.streaming import upserts as su  # noqa: E402
+
+
+def record_stream_upsert(spark, root):
+    c = Context(spark, root)
+    return su.record_stream_upsert(spark, root, c.t.typo_fixes)
+
+
+def approval_stream_apply(spark, root):
+    return su.approval_stream_apply(spark, root)
+
+
+# ---- models ----------------------------------------------------------------------------------
+
+from agebook.operators import models as md  # noqa: E402
+from agebook.plans import training as tp  # noqa: E402
+
+# Small forests for quick runs; the library defaults match the full workload.
+QUICK_CLASSIFIER = md.ForestSettings(num_trees=10, max_depth=5, min_leaf=2)
+QUICK_REGRESSOR = md.RegressorSettings(num_trees=8, max_depth=5, min_leaf=1)
+QUICK_GRID = [md.ForestSettings(num_trees=8, max_depth=d, min_leaf=2) for d in (3, 6)]
+
+
+def carry_train(spark, root):
+    return tp.carry_train(Context(spark, root).training(), QUICK_CLASSIFIER, threads=8)
+
+
+def carry_tune(spark, root):
+    return tp.carry_tune(Context(spark, root).training(), QUICK_GRID, n_folds=2, threads=8)
+
+
+def bucket_regress(spark, root):
+    return tp.bucket_regress(Context(spark, root).training(), QUICK_REGRESSOR, threads=8)
+
+
+def model_publish(spark, root):
+    c = Context(spark, root)
+    return tp.publish(spark, c.training(), c.t.tenants, c.t.model_registry, QUICK_CLASSIFIER, QUICK_REGRESSOR,
+                      threads=8)
+
+
+def retrain_models(spark, root):
+    """Retrain the tenants whose approvals ask for it, on the stored ledger
+    with approved rows applied, and publish the new models."""
+    c = Context(spark, root)
+    queue = mg.retrain_queue(c.t.approvals).where("retrain")
+    ids = [r["client_id"] for r in queue.select("client_id").orderBy("client_id").collect()]
+    ledger = mg.apply_approvals(stored_ledger(c.t.ar_ledger, audit=False),
+                                mg.approved_rows(c.t.approvals).select(
+                                    "client_id", "month", "description", *rep.BUCKETS, "total", "predicted",
+                                    "approved_at").withColumnRenamed("approved_at", "created_at"))
+    training = training_ledger(ledger.select("client_id", "month", "description", *rep.BUCKETS, "total",
+                                             "predicted", "created_at"), c.corrections)
+    return tp.publish(spark, training, c.t.tenants, c.t.model_registry, QUICK_CLASSIFIER, QUICK_REGRESSOR,
+                      clients=ids, threads=8)

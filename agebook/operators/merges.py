@@ -61,16 +61,16 @@ def load_counts(existing: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def approved_rows(approvals: DataFrame, origin: str = "web") -> DataFrame:
-    """Approved lines as predicted ledger rows; for one key the newest approval
-    wins, and within it the later line. Provenance flags are kept."""
+def approved_candidates(approvals: DataFrame, origin: str = "web") -> DataFrame:
+    """Every approved line as a candidate predicted row, with the ordering
+    columns (approval_id, pos) that decide between candidates of one key."""
     ex = approvals.select(
         "approval_id", "client_id", ledger_month(F.col("target_month")).alias("month"), "model_version",
         "approved_by", "approved_at", F.col("comment").alias("approval_comment"),
         F.posexplode("predictions").alias("pos", "p"),
     )
     aged = [F.coalesce(F.col("p")[c], F.lit(0.0)) for c in ["b0_30", "b31_60", "b61_90", "b90_plus"]]
-    df = ex.select(
+    return ex.select(
         "approval_id", "client_id", "month", strip(F.col("p.description")).alias("description"), "pos",
         F.coalesce(F.col("p.current"), aged[0]).alias("b_current"),
         aged[0].alias("b0_30"), aged[1].alias("b31_60"), aged[2].alias("b61_90"), aged[3].alias("b90_plus"),
@@ -80,6 +80,12 @@ def approved_rows(approvals: DataFrame, origin: str = "web") -> DataFrame:
         F.lit(True).alias("predicted"), "model_version", "approved_by", "approved_at", "approval_comment",
         F.lit(origin).alias("origin"),
     )
+
+
+def approved_rows(approvals: DataFrame, origin: str = "web") -> DataFrame:
+    """Approved lines as predicted ledger rows; for one key the newest approval
+    wins, and within it the later line. Provenance flags are kept."""
+    df = approved_candidates(approvals, origin)
     w = Window.partitionBy("client_id", "month", "description").orderBy(
         F.col("approved_at").desc(), F.col("approval_id").desc(), F.col("pos").desc())
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*APPROVED_COLS)
