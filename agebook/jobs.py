@@ -13,6 +13,7 @@ from agebook.operators import features as feat
 from agebook.operators import reports as rep
 from agebook.sources.ledger import ledger_scan as _ledger_scan
 from agebook.sources.ledger import stored_ledger, training_ledger
+from agebook.session import cut_lineage
 from agebook.sources.tables import Tables
 
 
@@ -354,7 +355,9 @@ def roll_forward(spark, root):
 
 
 def _limited(r):
-    return pj.carry_limits(pj.roll_forward(r.prior_p()))
+    # materialised: the hash-derived rates would otherwise be inlined into
+    # every later filter and projection
+    return cut_lineage(pj.carry_limits(pj.roll_forward(r.prior_p())))
 
 
 def carry_limits(spark, root):
@@ -590,3 +593,30 @@ def retrain_models(spark, root):
                                              "predicted", "created_at"), c.corrections)
     return tp.publish(spark, training, c.t.tenants, c.t.model_registry, QUICK_CLASSIFIER, QUICK_REGRESSOR,
                       clients=ids, threads=8)
+
+
+# ---- forecasts -------------------------------------------------------------------------------
+
+from agebook.plans import forecast as fp  # noqa: E402
+
+
+def gap_fill(spark, root):
+    c = Context(spark, root)
+    r = Requests(c)
+    limited = pj.total_limit(_limited(r))
+    cands = fp.request_candidates(limited, r.valid, rep.customer_recency(c.training()), c.corrections)
+    return pj.gap_fill(limited, cands, r.resolved)
+
+
+def forecast_report(spark, root):
+    c = Context(spark, root)
+    r = Requests(c)
+    stored = c.stored()
+    rows, _summary = fp.forecast_report(r.valid, r.resolved, r.prior(), stored, rep.recent_weights(stored),
+                                        rep.customer_recency(c.training()), c.corrections)
+    return rows
+
+
+def generate_month(spark, root):
+    c = Context(spark, root)
+    return fp.generate_month(c.stored(), rep.customer_recency(c.training()), c.corrections)
