@@ -10,6 +10,11 @@ from collections import Counter
 import duckdb
 
 
+def normalise(v, digits: int = 6):
+    """A comparable form of a value: NaN as None, rounded floats, UTC times."""
+    return _norm(v, digits)
+
+
 def _norm(v, digits: int):
     if v is None:
         return None

@@ -620,3 +620,33 @@ def forecast_report(spark, root):
 def generate_month(spark, root):
     c = Context(spark, root)
     return fp.generate_month(c.stored(), rep.customer_recency(c.training()), c.corrections)
+
+
+# ---- names and upload plans ------------------------------------------------------------------
+
+from agebook.functions.names import loose_key, plain_key  # noqa: E402
+from agebook.plans import ingest as ip  # noqa: E402
+
+
+def name_clean(spark, root):
+    c = Context(spark, root)
+    names = c.t.ar_ledger.select("description").distinct()
+    return c.corrections.clean(names, "description", "clean")
+
+
+def match_keys(spark, root):
+    c = Context(spark, root)
+    names = c.corrections.clean(c.t.ar_ledger.select("description").distinct(), "description", "_c")
+    return names.select("description", plain_key(F.col("description")).alias("plain_key"),
+                        F.lower("_c").alias("clean_key"), loose_key(F.col("description")).alias("loose_key"))
+
+
+def upload_ingest(spark, root):
+    c = Context(spark, root)
+    ledger, _failed, _tenants = ip.upload_ingest(c.t.sheet_cells, c.t.tenants, c.t.ar_ledger)
+    return ledger
+
+
+def upload_stream_ingest(spark, root):
+    c = Context(spark, root)
+    return ip.upload_stream_ingest(spark, root, c.t.tenants, c.t.ar_ledger)
