@@ -54,6 +54,11 @@ def batch_amount(value: Column) -> Column:
     return F.coalesce(parsed, F.lit(0.0))
 
 
+def positive(x: Column) -> Column:
+    """x > 0 with NaN counting as not positive (Spark orders NaN above every number)."""
+    return (x > 0) & ~F.isnan(x)
+
+
 def whole_units(amount: Column) -> Column:
     """Round half-to-even to whole units; non-finite values count as missing."""
     finite = amount.isNotNull() & ~F.isnan(amount) & (F.abs(amount) < F.lit(9.0e18))

@@ -6,6 +6,7 @@ and wire tables; the work lives in ``agebook.operators`` and friends.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from agebook.functions.names import Corrections
@@ -24,6 +25,8 @@ class Context:
         self.spark = spark
         self.t = Tables(spark, root)
         self._corr = None
+        self._stored = None
+        self._training = None
 
     @property
     def corrections(self) -> Corrections:
@@ -32,10 +35,17 @@ class Context:
         return self._corr
 
     def stored(self) -> DataFrame:
-        return stored_ledger(self.t.ar_ledger)
+        """The stored ledger, kept (memory and disk) for the job's several uses."""
+        if self._stored is None:
+            self._stored = stored_ledger(self.t.ar_ledger).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._stored
 
     def training(self) -> DataFrame:
-        return training_ledger(stored_ledger(self.t.ar_ledger, audit=False), self.corrections)
+        if self._training is None:
+            cols = ["client_id", "month", "description", *rep.BUCKETS, "total", "predicted", "created_at"]
+            self._training = training_ledger(self.stored().select(*cols), self.corrections).persist(
+                StorageLevel.MEMORY_AND_DISK)
+        return self._training
 
 
 # ---- ledger and history reports -------------------------------------------------------------
@@ -426,7 +436,9 @@ class Upload:
 
     def __init__(self, c: Context):
         self.c = c
-        self.cells, self.rejected = ig.workbook_scan(c.t.sheet_cells)
+        cells, self.rejected = ig.workbook_scan(c.t.sheet_cells)
+        # several passes read the deduplicated cells: keep them once
+        self.cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
         self.headers = ig.header_detect(self.cells)
         self.months = ig.sheet_month(self.cells)
 

@@ -62,7 +62,9 @@ def feature_enrich(labels: DataFrame, training: DataFrame) -> DataFrame:
     """Labelled rows with the customer's history statistics and bucket mix."""
     stats = customer_stats(training)
     mix = customer_bucket_mix(training)
-    return labels.join(stats, ["client_id", "description"], "left").join(mix, ["client_id", "description"], "left")
+    out = labels.join(stats, ["client_id", "description"], "left").join(mix, ["client_id", "description"], "left")
+    first = [c for c in labels.columns]
+    return out.select(*first, *[c for c in out.columns if c not in first])
 
 
 def season_features(ar_ledger: DataFrame) -> DataFrame:

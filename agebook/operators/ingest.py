@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agebook.functions import labels as lb
-from agebook.functions.amounts import batch_amount, upload_amount, whole_units
+from agebook.functions.amounts import batch_amount, positive, upload_amount, whole_units
 from agebook.functions.months import batch_sheet_month, month_text, upload_sheet_month
 from agebook.functions.names import Corrections
 from agebook.functions.text import is_blank, strip
@@ -264,6 +264,6 @@ def batch_ingest(cells: DataFrame, corr: Corrections) -> DataFrame:
         (F.col("b_current") != 0) | (F.col("b0_30") != 0) | (F.col("b31_60") != 0) | (F.col("b61_90") != 0)
         | (F.col("b90_plus") != 0)))
     total = F.when(F.col("_has_total"), F.coalesce("_total", F.lit(0.0))).otherwise(five)
-    kept = kept.withColumn("total", F.when(total > 0, total).otherwise(five))
+    kept = kept.withColumn("total", F.when(positive(total), total).otherwise(five))
     kept = corr.clean(kept.withColumn("_raw", strip(F.col("_name"))), "_raw", "description")
     return kept.select(*ROW, "client_name", "month", "description", *BUCKETS, "total", "uploaded_at")

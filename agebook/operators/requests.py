@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agebook.functions.amounts import read_decimal
+from agebook.functions.amounts import positive, read_decimal
 from agebook.functions.hashing import unit_hash
 from agebook.functions.hashing import SEED
 from agebook.functions.months import month_text, request_month
@@ -29,7 +29,7 @@ def entry_amount(text):
 
 def _entry_ok(e):
     return (~F.coalesce(strip(e["description"]) == "", F.lit(True))) & (
-        F.coalesce(entry_amount(e["amount"]) > 0, F.lit(False))
+        F.coalesce(positive(entry_amount(e["amount"])), F.lit(False))
     )
 
 
@@ -48,7 +48,7 @@ def request_validate(requests: DataFrame, tenants: DataFrame, models: DataFrame,
     thr = F.col("carry_threshold")
     reason = (
         F.when(month.isNull(), "bad_month")
-        .when(~F.coalesce(F.col("target_total") > 0, F.lit(False)), "bad_total")
+        .when(~F.coalesce(positive(F.col("target_total")), F.lit(False)), "bad_total")
         .when(thr.isNotNull() & ~(thr.between(0, 1) & ~F.isnan(thr)), "bad_threshold")
         .when(F.col("_known").isNull(), "unknown_client")
         .when(~F.coalesce(F.col("_model_ok"), F.lit(False)), "no_model")
