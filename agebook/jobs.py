@@ -18,6 +18,26 @@ from agebook.session import cut_lineage
 from agebook.sources.tables import Tables
 
 
+def side_output(spark: SparkSession, name: str, df: DataFrame) -> str:
+    """Write a job's side table (rejections, counts, merged tables) as a new
+    folder under the shared checkpoint folder; returns its path."""
+    import uuid
+
+    from agebook.session import scratch_path
+
+    path = scratch_path(spark, f"side/{name}/{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def side_path(spark: SparkSession, name: str) -> str:
+    import uuid
+
+    from agebook.session import scratch_path
+
+    return scratch_path(spark, f"side/{name}/{uuid.uuid4().hex}")
+
+
 class Context:
     """Shared inputs of the jobs over one folder of tables."""
 
@@ -299,13 +319,25 @@ def reconcile(spark, root):
 
 
 def approve_forecast(spark, root):
-    return mg.approved_rows(Context(spark, root).t.approvals)
+    """Approved rows; the stored ledger with them upserted (actual rows kept)
+    and the tenants queued for retraining are written as side tables."""
+    from agebook.sources.store import write_ledger
+
+    c = Context(spark, root)
+    approved = mg.approved_rows(c.t.approvals)
+    merged = mg.apply_approvals(c.stored(), approved)
+    write_ledger(merged, side_path(spark, "ledger_with_approvals"))
+    side_output(spark, "retrain_queue", mg.retrain_queue(c.t.approvals))
+    return approved
 
 
 def report_json(spark, root):
-    latest = fc.newest_approvals(Context(spark, root).t.approvals)
     from agebook.sources.reports import report_records
-    return report_records(latest)
+    from agebook.sources.store import write_report_json
+
+    records = report_records(fc.newest_approvals(Context(spark, root).t.approvals))
+    write_report_json(records, side_path(spark, "report_json"))
+    return records
 
 
 # ---- forecast requests -----------------------------------------------------------------------
@@ -337,7 +369,9 @@ class Requests:
 
 
 def request_validate(spark, root):
-    return Requests(Context(spark, root)).validated
+    validated = Requests(Context(spark, root)).validated
+    side_output(spark, "rejected_requests", validated.where(~F.col("valid")))
+    return validated
 
 
 def target_resolve(spark, root):
@@ -345,7 +379,10 @@ def target_resolve(spark, root):
 
 
 def prior_month(spark, root):
-    return Requests(Context(spark, root)).prior().select(*rq.PRIOR_COLS)
+    r = Requests(Context(spark, root))
+    rows = r.prior()
+    side_output(spark, "rejected_no_prior_month", r.rejected)
+    return rows.select(*rq.PRIOR_COLS)
 
 
 def entry_split(spark, root):
@@ -457,7 +494,9 @@ STD_COLS = ["upload_id", "sheet_idx", "row_idx", "month", "client_name", "descri
 
 
 def workbook_scan(spark, root):
-    return Upload(Context(spark, root)).cells
+    u = Upload(Context(spark, root))
+    side_output(spark, "rejected_files", u.rejected)
+    return u.cells
 
 
 def header_detect(spark, root):
@@ -501,12 +540,16 @@ def aging_reshape(spark, root):
 
 def ingest_stats(spark, root):
     u = Upload(Context(spark, root))
-    return ig.ingest_stats(u.cells, u.headers, u.months, u.filtered())
+    stats = ig.ingest_stats(u.cells, u.headers, u.months, u.filtered())
+    side_output(spark, "failed_workbooks", stats.where(F.col("kept") == 0).withColumn("reason", F.lit("no_rows")))
+    return stats
 
 
 def client_resolve(spark, root):
     c = Context(spark, root)
-    return mg.client_resolve(c.t.sheet_cells, c.t.tenants)
+    resolved = mg.client_resolve(c.t.sheet_cells, c.t.tenants)
+    side_output(spark, "tenants", mg.register_tenants(resolved, c.t.tenants))
+    return resolved
 
 
 def batch_ingest(spark, root):
@@ -525,7 +568,16 @@ def record_import(spark, root):
 
 
 def upsert_actuals(spark, root):
-    return mg.upsert_actuals(mg.flat_loads(Context(spark, root).t.ar_ledger))
+    """The merged ledger; it is also written as a ledger snapshot, with the
+    touched and inserted key counts of every load."""
+    from agebook.sources.store import write_ledger
+
+    loads = mg.flat_loads(Context(spark, root).t.ar_ledger)
+    merged = mg.upsert_actuals(loads)
+    write_ledger(merged, side_path(spark, "ledger"))
+    empty = loads.limit(0)
+    side_output(spark, "load_counts", mg.load_counts(empty, loads))
+    return merged
 
 
 # ---- model quality ---------------------------------------------------------------------------

@@ -1,31 +1,42 @@
-"""Writing tables: the stored ledger (replace only touched months) and reports."""
+"""Writing tables: ledger snapshots and report files.
+
+Writers never replace existing data: each write goes to a new snapshot
+folder under the given path, and readers take the newest snapshot.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
-def write_ledger(df: DataFrame, path: str, partition_col: str = "month") -> None:
-    """Write the ledger partitioned by month, replacing only the months present
-    in ``df`` (dynamic partition overwrite), so an upsert rewrites what it
-    touched and nothing else."""
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (df.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path))
+def _snapshot(path: str) -> str:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{path.rstrip('/')}/snapshot={stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_report_json(df: DataFrame, path: str) -> None:
-    """JSON Lines files, one folder per tenant and month."""
-    (df.repartition("client_id", "target_month").write.mode("overwrite")
-     .partitionBy("client_id", "target_month").json(path))
+def write_ledger(df: DataFrame, path: str, partition_col: str = "month") -> str:
+    """Write the merged ledger as a new snapshot partitioned by month;
+    returns the snapshot folder."""
+    target = _snapshot(path)
+    df.repartition(partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(target)
+    return target
 
 
-def write_report_csv(df: DataFrame, path: str) -> None:
-    """CSV report files with a header row, one folder per report."""
-    (df.repartition("report").sortWithinPartitions("report", "_pos").drop("_pos").write.mode("overwrite")
-     .partitionBy("report").option("header", True).csv(path))
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest snapshot under ``path``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    snaps = sorted(st.getPath().toString() for st in fs.listStatus(p) if st.getPath().getName().startswith("snapshot="))
+    return spark.read.parquet(snaps[-1])
 
 
-def stamp(df: DataFrame, at) -> DataFrame:
-    return df.withColumn("written_at", F.lit(at))
+def write_report_json(df: DataFrame, path: str) -> str:
+    """JSON Lines report files, one folder per tenant and month, in a new snapshot."""
+    target = _snapshot(path)
+    df.repartition("client_id", "target_month").write.mode("errorifexists").partitionBy(
+        "client_id", "target_month").json(target)
+    return target
