@@ -8,14 +8,29 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from agebook.functions.names import Corrections
+from agebook.functions.names import loose_key, plain_key
 from agebook.operators import features as feat
+from agebook.operators import forecasts as fc
+from agebook.operators import ingest as ig
+from agebook.operators import merges as mg
+from agebook.operators import metrics as mt
+from agebook.operators import models as md
+from agebook.operators import projection as pj
+from agebook.operators import reconcile as rc
 from agebook.operators import reports as rep
+from agebook.operators import requests as rq
+from agebook.plans import forecast as fp
+from agebook.plans import ingest as ip
+from agebook.plans import training as tp
+from agebook.session import cut_lineage
+from agebook.sources import exports as ex
 from agebook.sources.ledger import ledger_scan as _ledger_scan
 from agebook.sources.ledger import stored_ledger, training_ledger
-from agebook.session import cut_lineage
 from agebook.sources.tables import Tables
+from agebook.streaming import upserts as su
 
 
 def side_output(spark: SparkSession, name: str, df: DataFrame) -> str:
@@ -192,13 +207,7 @@ def carry_rate_report(spark, root):
 
 # ---- approved forecasts and reconciliation ---------------------------------------------------
 
-from pyspark.sql import functions as F  # noqa: E402
 
-from agebook.operators import forecasts as fc  # noqa: E402
-from agebook.operators import merges as mg  # noqa: E402
-from agebook.operators import projection as pj  # noqa: E402
-from agebook.operators import reconcile as rc  # noqa: E402
-from agebook.operators import requests as rq  # noqa: E402
 
 WIDE = ["approval_id", "line", "b0_30", "b31_60", "b61_90", "b90_plus"]
 
@@ -464,8 +473,6 @@ def target_check(spark, root):
 
 # ---- workbook ingest ------------------------------------------------------------------------
 
-from agebook.operators import ingest as ig  # noqa: E402
-from agebook.sources import exports as ex  # noqa: E402
 
 
 class Upload:
@@ -582,7 +589,6 @@ def upsert_actuals(spark, root):
 
 # ---- model quality ---------------------------------------------------------------------------
 
-from agebook.operators import metrics as mt  # noqa: E402
 
 
 def carry_metrics(spark, root):
@@ -602,7 +608,6 @@ def bucket_metrics(spark, root):
 
 # ---- streams ---------------------------------------------------------------------------------
 
-from agebook.streaming import upserts as su  # noqa: E402
 
 
 def record_stream_upsert(spark, root):
@@ -616,8 +621,6 @@ def approval_stream_apply(spark, root):
 
 # ---- models ----------------------------------------------------------------------------------
 
-from agebook.operators import models as md  # noqa: E402
-from agebook.plans import training as tp  # noqa: E402
 
 # Small forests for quick runs; the library defaults match the full workload.
 QUICK_CLASSIFIER = md.ForestSettings(num_trees=10, max_depth=5, min_leaf=2)
@@ -661,7 +664,6 @@ def retrain_models(spark, root):
 
 # ---- forecasts -------------------------------------------------------------------------------
 
-from agebook.plans import forecast as fp  # noqa: E402
 
 
 def gap_fill(spark, root):
@@ -688,8 +690,6 @@ def generate_month(spark, root):
 
 # ---- names and upload plans ------------------------------------------------------------------
 
-from agebook.functions.names import loose_key, plain_key  # noqa: E402
-from agebook.plans import ingest as ip  # noqa: E402
 
 
 def name_clean(spark, root):

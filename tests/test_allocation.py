@@ -1,4 +1,4 @@
-"""Literal cases of the balancing rules, on small frames built here."""
+"""Literal cases of the balancing rules, on small frames made up for the test."""
 
 import datetime as dt
 

@@ -7,6 +7,7 @@ from agebook.operators import reports as rep
 
 
 def _panel(spark):
+    # a made-up tenant "t" with customers A, B, C
     # January: A, B; February: A, C; April: A, B (March missing)
     rows = [("t", dt.date(2024, m, 1), d, 10.0 * (i + 1)) for i, (m, d) in enumerate(
         [(1, "A"), (1, "B"), (2, "A"), (2, "C"), (4, "A"), (4, "B")])]
