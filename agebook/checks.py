@@ -41,6 +41,25 @@ def _norm(v, digits: int):
     return v
 
 
+def _coarse(row):
+    return tuple((round(v, 2) if isinstance(v, float) else (v is None, str(v))) for v in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-5)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _close(left, right) -> bool:
+    """Pairwise equality after sorting, floats compared with a small tolerance
+    (sums of the same numbers in another order differ in the last digits)."""
+    ls, rs = sorted(left, key=_coarse), sorted(right, key=_coarse)
+    return all(_same(a, b) for a, b in zip(ls, rs))
+
+
 def duck_rows(sql: str, folder: str, columns: list[str]):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
@@ -61,6 +80,8 @@ def compare(spark_df, sql: str, folder: str, digits: int = 6) -> tuple[bool, str
     cs, cd = Counter(s_rows), Counter(d_rows)
     if cs == cd:
         return True, f"{len(s_rows)} rows match"
+    if len(s_rows) == len(d_rows) and _close(s_rows, d_rows):
+        return True, f"{len(s_rows)} rows match within float tolerance"
     only_s = list((cs - cd).elements())[:3]
     only_d = list((cd - cs).elements())[:3]
     return False, (f"spark {len(s_rows)} rows, duckdb {len(d_rows)} rows; "
