@@ -53,15 +53,15 @@ def _presence(texts: list[set[str]], names: list[str]) -> np.ndarray:
     return out
 
 
-def label_posteriors(votes: np.ndarray, start: np.ndarray, rounds: int = 15) -> np.ndarray:
-    """The chance that each text is toxic, given its votes (rows of 0 and 1).
+def label_posteriors(votes: np.ndarray, given: np.ndarray, rounds: int = 15) -> np.ndarray:
+    """The chance that each text is toxic, given its votes (rows of 0 and 1) and the label someone gave it.
 
     A voter that finds nothing abstains, which speaks for neither class. Within
     a class each voter depends on one other voter at most, along a maximum
     spanning tree of their conditional mutual information.
     """
     n, voters = votes.shape
-    toxic = start.astype(np.float64)
+    toxic, trust = 0.05 + 0.9 * given, 0.1 * n  # as if a tenth more texts had 19 of 20 labels right
     for _ in range(rounds):
         sides = np.stack([1 - toxic, toxic])
         total = sides.sum(axis=1) + 1e-9
@@ -74,10 +74,11 @@ def label_posteriors(votes: np.ndarray, start: np.ndarray, rounds: int = 15) ->
                 joint = np.maximum(joint, 1e-12)
                 gain += weight * joint * np.log(joint / apart)
         np.fill_diagonal(gain, -1)
-        parent, best, free = np.zeros(voters, int), gain[0].copy(), np.ones(voters, bool)
-        free[0] = False
-        score = np.log(total / n)[:, None] + np.zeros((2, n))
-        score += votes[:, 0] * np.log(ones[:, :1])
+        parent, best, free = np.zeros(voters, int), gain[:1].sum(axis=0), np.ones(voters, bool)
+        free[:1] = False
+        says = (sides @ given + trust * np.array([0.05, 0.95])) / (total + trust)
+        score = np.log(total / n)[:, None] + np.where(given > 0, np.log(says)[:, None], np.log(1 - says)[:, None])
+        score += votes[:, 0] * np.log(ones[:, :1]) if voters else 0
         for _ in range(voters - 1):
             k = int(np.argmax(np.where(free, best, -np.inf)))
             free[k] = False
@@ -158,10 +159,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, key: str = "do
     strength = (a / n1 - b / n0) / np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / n1 + 1 / n0))
     odds = np.log((a + 0.5) / (n1 + 1)) - np.log((b + 0.5) / (n0 + 1))
     order = np.argsort(-strength, kind="stable")
-    voters = [names[k] for k in order if strength[k] > 2 and odds[k] > 1][:VOTERS]
-    votes = np.hstack([np.stack([given, 1 - given], axis=1).astype(np.float32), _presence(texts, voters)])
-    posterior = label_posteriors(votes, 0.05 + 0.9 * given)
-    used = [names[k] for k in np.argsort(-np.abs(strength), kind="stable")[:FEATURES] if abs(strength[k]) > 2]
+    voters = [names[k] for k in order if strength[k] > 4 and odds[k] > 3][:VOTERS]
+    posterior = label_posteriors(_presence(texts, voters), given)
+    used = [names[k] for k in np.argsort(-np.abs(strength), kind="stable")[:FEATURES] if abs(strength[k]) > 4]
     weights, constant = _linear(_presence(texts, used), posterior)
     counts = rows.groupby("toxic")["of_label"].first()
     constant += float(np.log(counts[1] / counts[0]) - np.log(n1 / n0))  # from the sample's share of toxic texts to the real one
