@@ -11,18 +11,26 @@ from __future__ import annotations
 #: Remembered verdicts on neighbours.
 KEPT_PAIRS = 1_000_000
 
-NEVER = 1 << 60
+NEVER = float("inf")
+
+
+def made_at(rank: int, ready: float) -> float:
+    """When a merge happens whose two sides are there from ``ready`` on.
+
+    Merges go by rank. One whose sides come later than its turn follows at
+    once, before all that is still to come.
+    """
+    return rank if rank > ready else ready + 1e-7 * (rank + 1)
 
 
 class Neighbours:
     """Which tokens may stand side by side.
 
-    ``born``: by token id, the rank of the merge that makes it, -1 for single
-    symbols. ``halves``: the two tokens that it is merged from. ``ranks``: the
+    ``born``: by token id, when its merge happens, -1 for single symbols. ``halves``: the two tokens that it is merged from. ``ranks``: the
     rank of each merge, by ``left << 32 | right``.
     """
 
-    def __init__(self, born: list[int], halves: dict[int, tuple[int, int]], ranks: dict[int, int]):
+    def __init__(self, born: list[float], halves: dict[int, tuple[int, int]], ranks: dict[int, int]):
         self.born, self.halves, self.ranks = born, halves, ranks
         self.known: dict[int, bool] = {}
 
@@ -44,8 +52,10 @@ class Neighbours:
         left_until = right_until = NEVER
         while True:
             rank = ranks.get(left << 32 | right)
-            if rank is not None and not joined and rank < left_until and rank <= right_until:
-                return False
+            if rank is not None and not joined:
+                time = made_at(rank, max(born[left], born[right]))
+                if time < left_until and time <= right_until:
+                    return False
             joined = False
             if born[left] > born[right]:
                 left_until, left = born[left], self.halves[left][1]
