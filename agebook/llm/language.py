@@ -22,7 +22,7 @@ from agebook.llm.sampling import fold, per_label
 from agebook.sources.tables import Tables
 
 #: Texts of each language that the field is fitted on, and words in a row and rows of words taken from each, spread over the whole text.
-SAMPLE, RUN, RUNS = 300, 12, 12
+SAMPLE, RUN, RUNS = 300, 12, 8
 
 #: Runs of words joined into one training sequence; languages switch where they meet.
 JOINED = 3
@@ -183,10 +183,10 @@ def _train(sequences: list[list[tuple[str, int]]], languages: int, lexicon: set[
     numbers: dict[str, int] = {}
     tokens = np.array([[numbers.setdefault(w, len(numbers)) for w, _ in s] for s in sequences])
     truth = np.array([[k for _, k in s] for s in sequences])
-    features = [word_features(w, lexicon) for w in numbers]
-    owner, column = np.repeat(np.arange(len(features)), list(map(len, features))), np.array([f for fs in features for f in fs])
-    first = np.concatenate([[0], np.cumsum(list(map(len, features)))[:-1]])
-    weights, moves = np.zeros((BUCKETS, languages)), np.zeros((languages, languages))
+    features = [np.array(word_features(w, lexicon), np.int32) for w in numbers]
+    size = np.array(list(map(len, features)))
+    owner, column, first = np.repeat(np.arange(len(size), dtype=np.int32), size), np.concatenate(features), np.cumsum(size) - size
+    weights, moves = np.zeros((BUCKETS, languages), np.float32), np.zeros((languages, languages))
     weights_seen, moves_seen = np.full_like(weights, 1e-8), np.full_like(moves, 1e-8)
     count, steps = tokens.shape
     right = np.eye(languages)[truth]
@@ -212,7 +212,7 @@ def _train(sequences: list[list[tuple[str, int]]], languages: int, lexicon: set[
         moves_seen += turn**2
         weights += rate * slope / np.sqrt(weights_seen)
         moves += rate * turn / np.sqrt(moves_seen)
-    return weights.astype(np.float32), moves
+    return weights, moves
 
 
 def fit(docs: DataFrame, sample: int = SAMPLE, key: str = "doc_id", text: str = "text", label: str = "lang") -> LanguageModel:

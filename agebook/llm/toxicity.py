@@ -11,7 +11,6 @@ needs only the text.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,11 +44,14 @@ def _features(words: set[str]) -> set[str]:
     return words.union(*({w[:k] + "*" for w in words if len(w) > k} for k in PATTERNS))
 
 
-def _presence(texts: list[set[str]], names: list[str]) -> np.ndarray:
-    at = {n: k for k, n in enumerate(names)}
-    out = np.zeros((len(texts), len(names)), np.float32)
+def _presence(texts: list[np.ndarray], features: np.ndarray, total: int) -> np.ndarray:
+    """Which of some features each text has. ``texts``: the feature numbers of each, below ``total``."""
+    place = np.full(total, -1)
+    place[features] = np.arange(len(features))
+    out = np.zeros((len(texts), len(features)), np.float32)
     for row, found in enumerate(texts):
-        out[row, [at[f] for f in found if f in at]] = 1
+        at = place[found]
+        out[row, at[at >= 0]] = 1
     return out
 
 
@@ -97,11 +99,10 @@ def label_posteriors(votes: np.ndarray, given: np.ndarray, rounds: int = 15) ->
 
 def _linear(x: np.ndarray, y: np.ndarray, rounds: int = 400, rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels, by Adam over all rows."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    w, m, v = (np.zeros(x.shape[1], np.float32) for _ in range(3))
+    w, m, v = (np.zeros(x.shape[1] + 1, np.float32) for _ in range(3))
     for k in range(1, rounds + 1):
-        g = x.T @ ((1 / (1 + np.exp(-(x @ w))) - y).astype(np.float32) / len(x))
-        g[:-1] += decay * w[:-1]
+        error = ((1 / (1 + np.exp(-(x @ w[:-1] + w[-1])))) - y).astype(np.float32) / len(x)
+        g = np.append(error @ x + decay * w[:-1], error.sum())
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         w -= rate * (m / (1 - 0.9**k)) / (np.sqrt(v / (1 - 0.99**k)) + 1e-8)
     return w[:-1], float(w[-1])
@@ -148,24 +149,25 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, key: str = "do
     given = rows["toxic"].to_numpy(np.float64)
     if not len(given) or given.min() == given.max():
         return ToxicityModel({}, 500.0 if len(given) and given[0] else -500.0)
-    texts = [_features(set(w.split(" ")) - {""}) for w in rows["words"]]
-    with_, without = Counter(), Counter()
-    for found, toxic in zip(texts, given):
-        (with_ if toxic else without).update(found)
+    numbers: dict[str, int] = {}
+    texts = [np.array([numbers.setdefault(f, len(numbers)) for f in sorted(_features(set(w.split(" ")) - {""}))], np.int32) for w in rows["words"]]
+    total = max(1, len(numbers))
+    a, b = (np.bincount(np.concatenate([t for t, g in zip(texts, given) if g == side]), minlength=total) for side in (1, 0))
     n1, n0 = given.sum(), len(given) - given.sum()
-    names = sorted(f for f in with_.keys() | without.keys() if with_[f] + without[f] >= LEAST_TEXTS)
-    a, b = np.array([with_[f] for f in names]), np.array([without[f] for f in names])
     share = (a + b) / len(given)
     strength = (a / n1 - b / n0) / np.sqrt(np.maximum(share * (1 - share), 1e-9) * (1 / n1 + 1 / n0))
+    strength[a + b < LEAST_TEXTS] = 0
     odds = np.log((a + 0.5) / (n1 + 1)) - np.log((b + 0.5) / (n0 + 1))
     order = np.argsort(-strength, kind="stable")
-    voters = [names[k] for k in order if strength[k] > 4 and odds[k] > 3][:VOTERS]
-    posterior = label_posteriors(_presence(texts, voters), given)
-    used = [names[k] for k in np.argsort(-np.abs(strength), kind="stable")[:FEATURES] if abs(strength[k]) > 4]
-    weights, constant = _linear(_presence(texts, used), posterior)
+    voters = order[(strength[order] > 4) & (odds[order] > 3)][:VOTERS]
+    posterior = label_posteriors(_presence(texts, voters, total), given)
+    used = np.argsort(-np.abs(strength), kind="stable")[:FEATURES]
+    used = used[np.abs(strength[used]) > 4]
+    weights, constant = _linear(_presence(texts, used, total), posterior)
     counts = rows.groupby("toxic")["of_label"].first()
     constant += float(np.log(counts[1] / counts[0]) - np.log(n1 / n0))  # from the sample's share of toxic texts to the real one
-    return ToxicityModel({f: float(w) for f, w in zip(used, weights) if abs(w) > 1e-3}, constant)
+    names = list(numbers)
+    return ToxicityModel({names[k]: float(w) for k, w in zip(used, weights) if abs(w) > 1e-3}, constant)
 
 
 def _learnt(docs: DataFrame, folder: str) -> ToxicityModel:
