@@ -16,7 +16,7 @@ from agebook.sources.tables import Tables
 CONTEXT = 2048
 
 #: Bytes of text that the transducer reads at once.
-AT_ONCE = 1 << 21
+AT_ONCE = 1 << 20
 
 
 def _groups(texts: Iterable[str | None], machine: Transducer) -> Iterator[tuple[np.ndarray, np.ndarray]]:

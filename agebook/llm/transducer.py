@@ -13,6 +13,7 @@ maximum over the chunks finds where each one's entry state comes from.
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -22,13 +23,24 @@ from agebook.llm.vocabulary import WordVocabulary
 CHUNK = 128
 
 #: Cells of the transition table, 4 bytes each, before the transducer starts afresh.
-TABLE_CELLS = 40_000_000
+TABLE_CELLS = 32_000_000
 
 END = 10  # line feed: never part of a word
 UNKNOWN = -1
 SHIFT = 256  # a table cell is SHIFT * state + tokens + SHIFT // 2
 
 
+def _packed(held: bytes, starts: list[tuple[int, int, int]]) -> bytes:
+    """A state in few bytes: there may be hundreds of thousands."""
+    return bytes((len(held),)) + held + array("i", [x for start in starts for x in start]).tobytes()
+
+
+def _unpacked(state: bytes) -> tuple[bytes, list[tuple[int, int, int]]]:
+    held = state[1:state[0] + 1]
+    flat = array("i", state[state[0] + 1:])
+    return held, list(zip(flat[::3], flat[1::3], flat[2::3]))
+
+
 class Transducer:
     def __init__(self, tokenizer_json: str):
         self.vocabulary = v = WordVocabulary(tokenizer_json)
@@ -39,31 +51,32 @@ class Transducer:
         self._restart()
 
     def _restart(self) -> None:
-        self.numbers: dict[tuple, int] = {}
-        self.states: list[tuple] = []
+        self.numbers: dict[bytes, int] = {}
+        self.states: list[bytes] = []
         self.inner = np.zeros((1024, 2), np.int32)  # last token so far and its length
         self.final = np.zeros((1024, 2), np.int32)  # the same if the word ends here
         self.table = np.full((1024, max(64, len(self.bytes))), UNKNOWN, np.int32)
-        self._state((b"", ((0, -1, 0),)), (0, 0))
+        self._state(_packed(b"", [(0, -1, 0)]), (0, 0))
 
-    def _state(self, key: tuple, last: tuple[int, int]) -> int:
+    def _state(self, key: bytes, last: tuple[int, int]) -> int:
         number = self.numbers.get(key)
         if number is not None:
             return number
         number = self.numbers[key] = len(self.states)
         self.states.append(key)
         if number == len(self.table):
-            self.inner, self.final = (np.concatenate([x, np.zeros_like(x)]) for x in (self.inner, self.final))
-            self.table = np.concatenate([self.table, np.full_like(self.table, UNKNOWN)])
+            more = max(1024, number // 4)
+            self.inner, self.final = (np.concatenate([x, np.zeros((more, 2), np.int32)]) for x in (self.inner, self.final))
+            self.table = np.concatenate([self.table, np.full((more, self.table.shape[1]), UNKNOWN, np.int32)])
         self.inner[number] = last
         tokens = 0
         if number:
-            token, size, tokens = self._last(*key, self.vocabulary.final)
+            token, size, tokens = self._last(*_unpacked(key), self.vocabulary.final)
             self.final[number] = token, size
         self.table[number, 0] = tokens + SHIFT // 2
         return number
 
-    def _last(self, held: bytes, starts: tuple, tokens: dict[bytes, int]) -> tuple[int, int, int]:
+    def _last(self, held: bytes, starts: list[tuple[int, int, int]], tokens: dict[bytes, int]) -> tuple[int, int, int]:
         """The one token that may end here, its length, and how many tokens that adds.
 
         ``starts``: for each place where a token may have begun, how far back
@@ -77,12 +90,12 @@ class Transducer:
 
     def _step(self, state: int, byte: int) -> None:
         """Fills one cell of the table."""
-        held, starts = self.states[state]
+        held, starts = _unpacked(self.states[state])
         held += bytes((byte,))
-        starts = tuple((back + 1, before, since) for back, before, since in starts)
+        starts = [(back + 1, before, since) for back, before, since in starts]
         token, size, grown = self._last(held, starts, self.vocabulary.inner)
         live = [(back, before, since + grown) for back, before, since in starts if held[len(held) - back:] in self.prefixes]
-        key = (held[len(held) - live[0][0]:] if live else b"", (*live, (0, token, 0)))
+        key = _packed(held[len(held) - live[0][0]:] if live else b"", [*live, (0, token, 0)])
         number = self._state(key, (token, size))
         self.table[state, self.column[byte]] = number * SHIFT + grown + SHIFT // 2
 
@@ -102,7 +115,7 @@ class Transducer:
             self.column[byte] = len(self.bytes)
             self.bytes.append(byte)
         if len(self.bytes) > self.table.shape[1]:
-            self.table = np.hstack([self.table, np.full((len(self.table), 64), UNKNOWN, np.int32)])
+            self.table = np.hstack([self.table, np.full((len(self.table), 32), UNKNOWN, np.int32)])
         if self.table.size > TABLE_CELLS:
             self._restart()
         n = len(stream)
