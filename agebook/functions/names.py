@@ -13,37 +13,24 @@ from pyspark.sql import functions as F
 
 from agebook.functions.text import squeeze, strip
 
-# Above this many entries the correction list is applied with a join instead
-# of being inlined into the plan as a map literal.
-INLINE_LIMIT = 50_000
-
 TRAILING_PUNCT = ".,!?;:"
 
 
 class Corrections:
     """A misspelling list (``wrong`` -> ``correct``, both lower case).
 
-    Small lists (the usual case: a fixed dictionary) are inlined as a map
-    literal so cleaning is a projection inside whole-stage codegen. A list
-    beyond ``INLINE_LIMIT`` entries is applied by a shuffle join instead.
+    The list is a dictionary kept by hand, which does not grow with the data.
+    It becomes a map literal, so cleaning is a projection wherever it is used.
     """
 
-    def __init__(self, typos: DataFrame, inline_limit: int = INLINE_LIMIT):
-        self.typos = typos.select("wrong", "correct").dropna().dropDuplicates(["wrong"])
-        head = self.typos.limit(inline_limit + 1).collect()
-        self.inline = len(head) <= inline_limit
-        if self.inline:
-            pairs = sorted((r["wrong"], r["correct"]) for r in head)
-            if pairs:
-                self.map = F.create_map(*[F.lit(x) for kv in pairs for x in kv])
-            else:
-                self.map = F.create_map().cast("map<string,string>")
+    def __init__(self, typos: DataFrame):
+        pairs = sorted((r["wrong"], r["correct"]) for r in typos.select("wrong", "correct").dropna().dropDuplicates(["wrong"]).collect())
+        literal = F.create_map(*[F.lit(x) for kv in pairs for x in kv])
+        self.map = literal if pairs else literal.cast("map<string,string>")
 
     def clean(self, df: DataFrame, col: str, out: str) -> DataFrame:
         """Add ``out`` = the cleaned form of ``df[col]``."""
-        if self.inline:
-            return df.withColumn(out, name_clean_expr(F.col(col), self.map))
-        return _clean_by_join(df, col, out, self.typos)
+        return df.withColumn(out, name_clean_expr(F.col(col), self.map))
 
 
 def _fix_word(w: Column, fix: Column) -> Column:
@@ -66,21 +53,6 @@ def name_clean_expr(c: Column, corrections: Column) -> Column:
     return F.array_join(fixed, " ")
 
 
-def _clean_by_join(df: DataFrame, col: str, out: str, typos: DataFrame) -> DataFrame:
-    names = df.select(F.col(col).alias("_name")).distinct()
-    words = names.select(
-        "_name", F.posexplode(F.split(squeeze(F.coalesce("_name", F.lit(""))), " ")).alias("_pos", "_w")
-    ).withColumn("_core", _core(F.col("_w")))
-    joined = words.join(typos, words["_core"] == typos["wrong"], "left")
-    fixed = joined.select("_name", "_pos", _fix_word(F.col("_w"), F.col("correct")).alias("_w"))
-    cleaned = fixed.groupBy("_name").agg(
-        F.array_join(
-            F.transform(F.sort_array(F.collect_list(F.struct("_pos", "_w"))), lambda s: s["_w"]), " "
-        ).alias(out)
-    )
-    return df.join(cleaned, df[col].eqNullSafe(cleaned["_name"]), "left").drop("_name")
-
-
 def plain_key(c: Column) -> Column:
     """Trimmed, lower-cased name."""
     return F.lower(strip(c))

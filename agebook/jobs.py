@@ -349,6 +349,16 @@ def report_json(spark, root):
     return records
 
 
+def report_csv(spark, root):
+    """Every newest approved forecast as report lines; they are also written as CSV files."""
+    from agebook.sources.reports import csv_lines
+    from agebook.sources.store import write_report_csv
+
+    lines = csv_lines(fc.newest_approvals(Context(spark, root).t.approvals))
+    write_report_csv(lines, side_path(spark, "report_csv"))
+    return lines
+
+
 # ---- forecast requests -----------------------------------------------------------------------
 
 class Requests:
@@ -671,16 +681,28 @@ def gap_fill(spark, root):
     r = Requests(c)
     limited = pj.total_limit(_limited(r))
     cands = fp.request_candidates(limited, r.valid, rep.customer_recency(c.training()), c.corrections)
-    return pj.gap_fill(limited, cands, r.resolved)
+    return pj.gap_fill(limited, cands, r.resolved.join(r.prior().select("request_id").distinct(), "request_id", "left_semi"))
 
 
-def forecast_report(spark, root):
+def _forecast(spark, root):
+    """Rows and summary of all forecasts; requests that could not be served are
+    written as a side table with the reason."""
     c = Context(spark, root)
     r = Requests(c)
-    stored = c.stored()
-    rows, _summary = fp.forecast_report(r.valid, r.resolved, r.prior(), stored, rep.recent_weights(stored),
-                                        rep.customer_recency(c.training()), c.corrections)
-    return rows
+    stored, prior = c.stored(), r.prior()
+    invalid = r.validated.where(~F.col("valid")).select("request_id", "reason").distinct()
+    side_output(spark, "rejected_forecasts", invalid.unionByName(r.rejected))
+    return fp.forecast_report(r.valid, r.resolved, prior, stored, rep.recent_weights(stored),
+                              rep.customer_recency(c.training()), c.corrections)
+
+
+def forecast_report(spark, root):
+    return _forecast(spark, root)[0]
+
+
+def forecast_summary(spark, root):
+    """How far each served forecast meets its requested totals."""
+    return _forecast(spark, root)[1]
 
 
 def generate_month(spark, root):

@@ -51,7 +51,7 @@ def load_counts(existing: DataFrame, batch: DataFrame) -> DataFrame:
     prior_keys = existing.select(*RAW_KEY, F.lit(None).cast("timestamp").alias("created_at"))
     allk = keyed.unionByName(prior_keys)
     firsts = allk.groupBy(*RAW_KEY).agg(
-        F.min_by(F.col("created_at"), F.col("created_at").isNotNull()).alias("_first_seen"),
+        F.min("created_at").alias("_first_seen"),
         F.count_if(F.col("created_at").isNull()).alias("_stored"),
     )
     touched = keyed.distinct().join(firsts, RAW_KEY)
@@ -93,12 +93,15 @@ def approved_rows(approvals: DataFrame, origin: str = "web") -> DataFrame:
 
 def apply_approvals(stored: DataFrame, approved: DataFrame, overwrite_actuals: bool = False) -> DataFrame:
     """The stored ledger with approved rows upserted. Actual rows win over
-    approvals unless ``overwrite_actuals`` is set."""
+    approvals unless ``overwrite_actuals`` is set. A replaced row keeps its
+    first load time; a new one is loaded when it is approved."""
     keys = ["client_id", "month", "description"]
     if not overwrite_actuals:
         actual = stored.where(~F.col("predicted")).select(*keys)
         approved = approved.join(actual, keys, "left_anti")
     kept = stored.join(approved.select(*keys), keys, "left_anti")
+    first = stored.groupBy(*keys).agg(F.min("created_at").alias("created_at"))
+    approved = approved.join(first, keys, "left").withColumn("created_at", F.coalesce("created_at", "approved_at"))
     return kept.unionByName(approved, allowMissingColumns=True)
 
 

@@ -92,7 +92,12 @@ def split_targets(resolved: DataFrame, lines: DataFrame) -> DataFrame:
 def forecast_report(valid: DataFrame, resolved: DataFrame, prior: DataFrame, stored: DataFrame,
                     weights: DataFrame, ranking: DataFrame, corr: Corrections,
                     scores: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Serve forecast requests in bulk. Returns (rows, summary)."""
+    """Serve forecast requests in bulk. Returns (rows, summary).
+
+    Requests whose tenant has no rows in the month before are not served:
+    there is nothing to project from."""
+    served = prior.select(GID).distinct()
+    valid, resolved = valid.join(served, GID, "left_semi"), resolved.join(served, GID, "left_semi")
     prior_p = rq.prior_rows(prior)
     lines = project(prior_p, prior, valid, resolved, ranking, corr, scores)
     # requests whose projection came out empty fall back to the model-free forecast

@@ -10,6 +10,9 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from agebook.sources.reports import CSV_HEADER
 
 
 def _snapshot(path: str) -> str:
@@ -40,3 +43,15 @@ def write_report_json(df: DataFrame, path: str) -> str:
     df.repartition("client_id", "target_month").write.mode("errorifexists").partitionBy(
         "client_id", "target_month").json(target)
     return target
+
+
+def write_report_csv(lines: DataFrame, path: str) -> str:
+    """CSV report files, one folder per tenant and month, in a new snapshot:
+    lines in order, the total last. Quotes are doubled inside quoted text, so
+    that names with commas, quotes or line breaks read back unchanged."""
+    target = _snapshot(path)
+    keys = ["client_id", "target_month"]
+    ordered = lines.repartition(*keys).sortWithinPartitions(*keys, F.col("line").asc_nulls_last())
+    ordered.select(*keys, *[F.col(c).alias(h) for c, h in CSV_HEADER.items()]).write.mode("errorifexists").partitionBy(
+        *keys).csv(target, header=True, escape='"', quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return target
