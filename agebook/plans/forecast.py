@@ -96,8 +96,9 @@ def forecast_report(valid: DataFrame, resolved: DataFrame, prior: DataFrame, sto
 
     Requests whose tenant has no rows in the month before are not served:
     there is nothing to project from."""
+    prior = cut_lineage(prior)
     served = prior.select(GID).distinct()
-    valid, resolved = valid.join(served, GID, "left_semi"), resolved.join(served, GID, "left_semi")
+    valid, resolved = (cut_lineage(df.join(served, GID, "left_semi")) for df in (valid, resolved))
     prior_p = rq.prior_rows(prior)
     lines = project(prior_p, prior, valid, resolved, ranking, corr, scores)
     # requests whose projection came out empty fall back to the model-free forecast
