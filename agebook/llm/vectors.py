@@ -104,9 +104,11 @@ class PostingIndex:
         far = np.sqrt(np.maximum((queries**2).sum(axis=1)[:, None] + self.centroids.norms - 2 * queries @ self.centroids.centres.T, 0))
         homes = self.homes(points[true.ravel()])
         need = np.where(homes >= 0, far[np.repeat(np.arange(len(tries)), true.shape[1])[:, None], homes], np.inf).min(axis=1)
-        ratio = need / np.repeat(far.min(axis=1) + 1e-12, true.shape[1])
+        self.usual = float(np.median(far.min(axis=1)))
+        least = np.maximum(far.min(axis=1), self.usual) + 1e-12
+        ratio = need / np.repeat(least, true.shape[1])
         self.ratio = float(np.quantile(ratio, RECALL)) + 1e-9 if len(ratio) else 1.0
-        self.width = min(k, int(1.2 * (far <= self.ratio * far.min(axis=1, keepdims=True) + 1e-12).sum(axis=1).max(initial=1)) + 1)
+        self.width = min(k, int(1.2 * (far <= self.ratio * least[:, None]).sum(axis=1).max(initial=1)) + 1)
 
     def lifted(self, vectors: np.ndarray) -> np.ndarray:
         return np.hstack([vectors, np.sqrt(np.maximum(self.longest**2 - (vectors**2).sum(axis=1), 0))[:, None]])
@@ -121,9 +123,13 @@ class PostingIndex:
         return out
 
     def reads(self, queries: np.ndarray) -> np.ndarray:
-        """The lists that each query reads, -1 for none."""
+        """The lists that each query reads, -1 for none.
+
+        A query that is itself a centre has no distance to measure by, so the
+        usual one is the least that counts.
+        """
         found, far = self.centroids.search(np.hstack([queries, np.zeros((len(queries), 1))]), self.width)
-        return np.where(far <= self.ratio * far[:, :1] + 1e-12, found, -1)
+        return np.where(far <= self.ratio * (np.maximum(far[:, :1], self.usual) + 1e-12), found, -1)
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
