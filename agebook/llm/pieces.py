@@ -25,7 +25,7 @@ from agebook.sources.tables import Tables
 SPACE = "▁"
 
 #: Encoded runs of characters kept by a worker before it starts afresh.
-KEPT_RUNS = 300_000
+KEPT_RUNS = 600_000
 
 #: Characters read between two looks for a common boundary.
 LOOK = 64
@@ -73,6 +73,7 @@ class Pieces:
         joins = {c for p in self.ids if len(p) > 1 for c in p}
         alone = "".join(re.escape(c) for c in "\n\t\r" if c not in joins)
         self.runs = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone}]" if alone else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self.pairs = {p[k:k + 2] for p in self.ids for k in range(len(p) - 1)}
         self.known: dict[str, bytes] = {}
 
     def stream(self, text: str) -> Iterator[int]:
@@ -124,6 +125,24 @@ class Pieces:
             ids[:alone] = [self.spaces[size] for size in joined]
         return ids
 
+    def _parts(self, run: str) -> Iterator[str]:
+        """A run cut between characters that stand together in no piece; the spaces before it stay whole."""
+        begin = 0
+        for k in range(len(run) - len(run.lstrip(SPACE)) + 1, len(run)):
+            if run[k - 1:k + 1] not in self.pairs:
+                yield run[begin:k]
+                begin = k
+        yield run[begin:]
+
+    def _read(self, run: str) -> bytes:
+        """A run's ids; parts that other runs share are read once."""
+        found = []
+        for part in self._parts(run):
+            if part not in self.known:
+                self.known[part] = np.array(self._run(part), "<i4").tobytes()
+            found.append(self.known[part])
+        return b"".join(found)
+
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian 32-bit numbers. No piece spans two runs, so each distinct run is read once."""
         if not text:
@@ -135,7 +154,7 @@ class Pieces:
                 known.clear()
                 new = set(runs)
             for run in new:
-                known[run] = np.array(self._run(run), "<i4").tobytes()
+                known[run] = self._read(run)
         return b"".join(map(known.__getitem__, runs))
 
     def decode(self, ids: list[int] | np.ndarray) -> str:
