@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from agebook.checks import normalise as _norm
 from agebook.functions.names import Corrections
 from agebook.operators import merges as mg
+from agebook.plans.ingest import upload_stream_ingest
 from agebook.sources import exports as ex
 from agebook.streaming import upserts as su
 
@@ -48,6 +49,20 @@ def test_record_stream_restart_matches_batch(spark, data_dir):
     assert final.agg(F.sum("n_records")).first()[0] == ex.record_import(recs, corr).count()
 
 
+def test_tables_of_part_files_are_streamed(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    for name in ("record_batches", "approvals", "sheet_cells"):
+        spark.read.parquet(f"{root}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    typos, tenants, ledger = (spark.read.parquet(f"{root}/{n}.parquet") for n in ("typo_fixes", "tenants", "ar_ledger"))
+    for run in (lambda folder: su.record_stream_upsert(spark, folder, typos),
+                lambda folder: su.approval_stream_apply(spark, folder),
+                lambda folder: upload_stream_ingest(spark, folder, tenants, ledger)):
+        parts, single = run(str(tmp_path)), run(root)
+        key = ["client_id", "month", "description"]
+        assert single.count() > 0
+        assert sorted(map(str, parts.select(*key).collect())) == sorted(map(str, single.select(*key).collect()))
+
+
 def test_upsert_is_idempotent(spark, data_dir):
     led = spark.read.parquet(f"{data_dir}/sf0.001/ar_ledger.parquet")
     loads = mg.flat_loads(led)
