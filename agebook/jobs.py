@@ -271,7 +271,7 @@ def fresh_sweep(spark, root):
 
 def capped_rebalance(spark, root):
     a = Approved(Context(spark, root))
-    return rc.capped_rebalance(a.rt, a.caps(), a.targets).select(
+    return rc.capped_rebalance(a.rt, a.caps(), a.targets, use_total_cap=True).select(
         *WIDE, "b_current", "total", *[f"short_{c}" for c in rc.DRIFT_ORDER])
 
 

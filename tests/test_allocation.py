@@ -1,9 +1,11 @@
 """Literal cases of the balancing rules, on small frames made up for the test."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
+from agebook import jobs
 from agebook.operators import reconcile as rc
 from agebook.operators.allocate import largest_remainder, level_fill
 
@@ -104,3 +106,15 @@ def test_unit_drift_fixes_one_unit(spark):
     out = rc.unit_drift(v, caps, _targets(spark, 21, 9)).orderBy("line").collect()
     assert [r["b0_30"] for r in out] == [11, 10]
     assert [r["b31_60"] for r in out] == [4, 5]
+
+
+def test_capped_rebalance_keeps_row_total_caps(spark, monkeypatch):
+    lines = _lines(spark, [("a", 0, 50, 10, 0, 0, False, False, False), ("a", 1, 0, 10, 0, 0, False, False, False)])
+    caps = _caps(spark, [("a", 0, 90.0, None, None, 70.0), ("a", 1, 90.0, None, None, 40.0)])
+    approved = SimpleNamespace(rt=lines.withColumn("description", F.lit("x")), caps=lambda: caps,
+                               targets=_targets(spark, 50, 100))
+    monkeypatch.setattr(jobs, "Context", lambda *_: None)
+    monkeypatch.setattr(jobs, "Approved", lambda _: approved)
+    rows = {r["line"]: r for r in jobs.capped_rebalance(spark, "").collect()}
+    assert {k: (r["b31_60"], r["total"]) for k, r in rows.items()} == {0: (20, 70), 1: (40, 40)}
+    assert rows[0]["short_b31_60"] == 40
