@@ -632,27 +632,21 @@ def approval_stream_apply(spark, root):
 # ---- models ----------------------------------------------------------------------------------
 
 
-# Small forests for quick runs; the library defaults match the full workload.
-QUICK_CLASSIFIER = md.ForestSettings(num_trees=10, max_depth=5, min_leaf=2)
-QUICK_REGRESSOR = md.RegressorSettings(num_trees=8, max_depth=5, min_leaf=1)
-QUICK_GRID = [md.ForestSettings(num_trees=8, max_depth=d, min_leaf=2) for d in (3, 6)]
-
-
 def carry_train(spark, root):
-    return tp.carry_train(Context(spark, root).training(), QUICK_CLASSIFIER, threads=8)
+    return tp.carry_train(Context(spark, root).training(), md.ForestSettings(), threads=8)
 
 
 def carry_tune(spark, root):
-    return tp.carry_tune(Context(spark, root).training(), QUICK_GRID, n_folds=2, threads=8)
+    return tp.carry_tune(Context(spark, root).training(), md.CARRY_GRID, threads=8)
 
 
 def bucket_regress(spark, root):
-    return tp.bucket_regress(Context(spark, root).training(), QUICK_REGRESSOR, threads=8)
+    return tp.bucket_regress(Context(spark, root).training(), md.RegressorSettings(), threads=8)
 
 
 def model_publish(spark, root):
     c = Context(spark, root)
-    return tp.publish(spark, c.training(), c.t.tenants, c.t.model_registry, QUICK_CLASSIFIER, QUICK_REGRESSOR,
+    return tp.publish(spark, c.training(), c.t.tenants, c.t.model_registry, md.ForestSettings(), md.RegressorSettings(),
                       threads=8)
 
 
@@ -668,7 +662,7 @@ def retrain_models(spark, root):
                                     "approved_at").withColumnRenamed("approved_at", "created_at"))
     training = training_ledger(ledger.select("client_id", "month", "description", *rep.BUCKETS, "total",
                                              "predicted", "created_at"), c.corrections)
-    return tp.publish(spark, training, c.t.tenants, c.t.model_registry, QUICK_CLASSIFIER, QUICK_REGRESSOR,
+    return tp.publish(spark, training, c.t.tenants, c.t.model_registry, md.ForestSettings(), md.RegressorSettings(),
                       clients=ids, threads=8)
 
 
