@@ -1,9 +1,10 @@
 """Log-probabilities of texts under a trigram model of the corpus.
 
-N-grams of frequent words are sent to all tasks as a compact trie: a least
-share of the corpus bounds its size. The rare words, whose number grows with
-the corpus, never leave the cluster: counts and the words to be scored meet by
-parts of the hash range.
+All words and all n-grams seen twice or more are in the model, so it grows with
+the corpus. A text's log-probability is a sum of one value for each of its
+words, pairs and triples. The values of frequent ones, a bounded number, are
+sent to all tasks; the others never leave the cluster: they and the n-grams to
+be scored meet by parts of the hash range.
 """
 
 from __future__ import annotations
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 
 from agebook.llm.sampling import fold
 from agebook.llm.storage import stored
-from agebook.llm.trie import Trie, build
-from agebook.llm.words import Words, groups
+from agebook.llm.words import Words, groups, mixed
 from agebook.sources.tables import Tables
 
-#: Least share of all tokens for a word, and for an n-gram, in the trie: at most 50,000 words and 1,000,000 n-grams of a length.
-WORD_SHARE, GRAM_SHARE = 2e-5, 1e-6
+#: Least share of all tokens for a word or n-gram whose value all tasks get: at most 50,000 of a length.
+WORD_SHARE = 2e-5
+
+#: Pairs and triples seen less often are left to shorter ones.
+LEAST_SEEN = 2
 
 DISCOUNT = 0.5
 
@@ -66,6 +69,90 @@ def _counted(texts: DataFrame, keys_of, schema: str) -> DataFrame:
     return texts.mapInPandas(counted, schema).groupBy("key").agg(F.sum("n").alias("n"))
 
 
+def _joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    return mixed(context * np.uint64(0x9E3779B97F4A7C15) + shorter)
+
+
+def _grams(tokens: np.ndarray, of: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For pairs and for triples: hashes of each without its last and without its first word, and its text."""
+    pairs, same = _joined(tokens[:-1], tokens[1:]), of[1:] == of[:-1]
+    two, three = np.flatnonzero(same), np.flatnonzero(same[1:] & same[:-1])
+    return [(tokens[two], tokens[two + 1], of[two]), (pairs[three], pairs[three + 1], of[three])]
+
+
+def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """An order of the keys by part of the hash range, and each part that has some with its begin and end."""
+    part = (keys >> np.uint64(8)) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(parts + 1).astype(np.uint64))
+    return order, [(p, a, b) for p, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if b > a]
+
+
+def _counted_grams(texts: DataFrame, parts: int) -> DataFrame:
+    """Pairs and triples seen ``LEAST_SEEN`` times or more: ``size``, ``key``, ``context``, ``shorter`` and ``n``."""
+    def packed(size: int, held: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        context, shorter = (np.concatenate(x) for x in zip(*held))
+        keys, first, counts = np.unique(_joined(context, shorter), return_index=True, return_counts=True)
+        order, cuts = _by_part(keys, parts)
+        context, shorter, counts = context[first][order], shorter[first][order], counts[order].astype("<u4")
+        return pd.DataFrame([(size, p, context[a:b].tobytes(), shorter[a:b].tobytes(), counts[a:b].tobytes()) for p, a, b in cuts],
+                            columns=["size", "part", "contexts", "shorters", "counts"])
+
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = {2: [], 3: []}
+        for rows in batches:
+            for words in groups(rows["text"], lower=True):
+                for size, (context, shorter, _) in enumerate(_grams(*_tokens(words)[:2]), 2):
+                    held[size].append((context, shorter))
+                    if sum(len(x) for x, _ in held[size]) > 1 << 21:
+                        yield packed(size, held[size])
+                        held[size] = []
+        for size, own in held.items():
+            if own:
+                yield packed(size, own)
+
+    def summed(own: pd.DataFrame) -> pd.DataFrame:
+        context, shorter = (np.frombuffer(b"".join(own[c]), np.uint64) for c in ("contexts", "shorters"))
+        keys, first, number = np.unique(_joined(context, shorter), return_index=True, return_inverse=True)
+        n = np.bincount(number, np.frombuffer(b"".join(own["counts"]), "<u4"), len(keys)).astype(np.int64)
+        kept = n >= LEAST_SEEN
+        first = first[kept]
+        return pd.DataFrame({"size": own["size"].iloc[0], "key": keys[kept].view(np.int64), "context": context[first].view(np.int64), "shorter": shorter[first].view(np.int64), "n": n[kept]})
+
+    chunks = texts.mapInPandas(found, "size int, part long, contexts binary, shorters binary, counts binary")
+    return chunks.groupBy("size", "part").applyInPandas(summed, "size int, key long, context long, shorter long, n long")
+
+
+def _values(counts: DataFrame, grams: DataFrame, unseen: float, total: int) -> DataFrame:
+    """``key``, ``n``, whether it is a ``word``, and the ``value`` it adds to a text's log10 probability.
+
+    A context's counts less ``DISCOUNT`` give its successors' chances; what is
+    left of 1 goes to the next shorter context. Every n-gram adds what its
+    context's share left is (``left``), as another word or the text's end
+    follows; a known one also adds how much likelier it is than the shorter
+    one says (``gain``).
+    """
+    def with_left(known: DataFrame, longer: DataFrame) -> DataFrame:
+        own = longer.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("n") - DISCOUNT).alias("own"))
+        left = F.log10(F.greatest(1 - F.coalesce("own", F.lit(0.0)) / F.col("n"), F.lit(1e-9)))
+        return known.join(own, "key", "left").withColumn("left", left).drop("own")
+
+    def with_chance(longer: DataFrame, known: DataFrame) -> DataFrame:
+        context = known.select(F.col("key").alias("context"), F.col("n").alias("of"), F.col("left").alias("open"))
+        shorter = known.select(F.col("key").alias("shorter"), F.col("log").alias("below"))
+        backed = F.col("open") + F.col("below")
+        log = F.log10((F.col("n") - DISCOUNT) / F.col("of") + F.pow(F.lit(10.0), backed))
+        return longer.join(context, "context").join(shorter, "shorter").select("key", "n", log.alias("log"), (log - backed).alias("gain"))
+
+    pairs, triples = grams.where("size = 2"), grams.where("size = 3")
+    log = F.log10((1 - unseen) * F.col("n") / total)
+    words = stored(with_left(counts.select("key", "n", log.alias("log"), log.alias("gain")), pairs), "valued")
+    two = stored(with_left(with_chance(pairs, words), triples), "valued")
+    three = with_chance(triples, two).withColumn("left", F.lit(0.0))
+    return words.withColumn("word", F.lit(True)).unionByName(two.unionByName(three).withColumn("word", F.lit(False))).select(
+        "key", "n", "word", (F.col("gain") + F.col("left")).alias("value"))
+
+
 def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Token counts and log10 probabilities of all texts, learning from the rows where ``learnt`` holds.
 
@@ -81,91 +168,78 @@ def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str
     counts = stored(_counted(texts, lambda words: _tokens(words)[0].view(np.int64), "key long, n long"), "words")
     total, kinds, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
     unseen = min(0.5, max(once, 1) / (total + 1)) if total else 1.0
-    frequent = counts.where(F.col("n") >= WORD_SHARE * total).toPandas()
-    hashes = frequent["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    hashes, seen = hashes[order], frequent["n"].to_numpy(np.int64)[order]
-    sent = spark.sparkContext.broadcast(hashes)
-
-    def grams(n: int):
-        def keys_of(words: Words) -> np.ndarray:
-            known, (own, of, _) = sent.value, _tokens(words)
-            at = np.minimum(np.searchsorted(known, own), len(known) - 1)
-            at = np.where(known[at] == own, at, -1).astype(np.int64)
-            parts = [at[k:len(at) - n + 1 + k] for k in range(n)]
-            whole = np.all([p >= 0 for p in parts], axis=0) & (of[: len(parts[0])] == of[n - 1:])
-            return sum(p[whole] << (20 * (n - 1 - k)) for k, p in enumerate(parts))
-
-        return keys_of
-
-    levels = []
-    for n in (2, 3):
-        found = _counted(texts, grams(n), "key long, n long").where(F.col("n") >= max(2, GRAM_SHARE * total)).toPandas() if len(hashes) else pd.DataFrame({"key": [], "n": []})
-        packed = found["key"].to_numpy(np.int64)
-        levels.append((np.stack([packed >> (20 * (n - 1 - k)) & 0xFFFFF for k in range(n)], axis=1), found["n"].to_numpy(np.int64)))
-    arrays = spark.sparkContext.broadcast(build(hashes, seen, levels, unseen, max(total, 1), DISCOUNT))
     parts = total // PART_TOKENS + 1
+    values = stored(_values(counts, stored(_counted_grams(texts, parts), "grams"), unseen, max(total, 1)), "values")
+    frequent = values.where(F.col("n") >= WORD_SHARE * total).toPandas().sort_values("key")
+    sent = spark.sparkContext.broadcast((frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.float64), frequent["value"].to_numpy(np.float64)))
     base = float(np.log10(total + kinds + 1))
-    word_log = float(np.log10((1 - unseen) / total)) if total and unseen < 1 else 0.0
     unseen_log = float(np.log10(unseen))
 
+    def looked_up(keys: np.ndarray, table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether a table sorted by key has each key, and its count and value, 0 if not."""
+        known, n, value = table
+        if not len(known):
+            return np.zeros(len(keys), bool), np.zeros(len(keys)), np.zeros(len(keys))
+        keys = keys.view(np.int64)
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        hit = known[at] == keys
+        return hit, np.where(hit, n[at], 0), np.where(hit, value[at], 0)
+
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A row for each text with what the trie knows, and the other words by part."""
-        trie, at = Trie(arrays.value), TaskContext.get().partitionId() << 40
+        """A row for each text with what frequent words and n-grams add, and the others by part."""
+        at = TaskContext.get().partitionId() << 40
         for rows in batches:
             begin = 0
             for words in groups(rows["text"], lower=True):
                 own = rows.iloc[begin:begin + words.texts]
                 begin += words.texts
-                tokens, of, begins = _tokens(words)
-                numbers = trie.numbers(tokens)
-                logs, found = trie.search(numbers, begins)
-                known = numbers >= 0
-                count = np.ones(len(tokens))
-                count[known] = trie.counts[numbers[known]]
-                logs += np.where(known & ~found, np.log10(count) + word_log, 0)
-                adding = lambda x: np.bincount(of, x, words.texts)
+                tokens, of, _ = _tokens(words)
+                known, count, score = looked_up(tokens, sent.value)
+                adding = lambda x, of=of: np.bincount(of, x, words.texts)
+                sums, asked = adding(score), [(True, tokens[~known], of[~known])]
+                for context, shorter, place in _grams(tokens, of):
+                    keys = _joined(context, shorter)
+                    hit, _, value = looked_up(keys, sent.value)
+                    sums += adding(value, place)
+                    asked.append((False, keys[~hit], place[~hit]))
                 yield pd.DataFrame({
                     "at": at + np.arange(words.texts), "doc_id": own["doc_id"].to_numpy(), "learnt": own["learnt"].to_numpy(), "n_tokens": words.counts + 1,
-                    "n_known": adding(known).astype(np.int64), "base_score": adding(np.where(known, np.log10(count + 1), 0)) - base * (words.counts + 1), "score": adding(logs),
+                    "n_known": adding(known).astype(np.int64), "base_score": adding(np.log10(count + 1)) - base * (words.counts + 1), "score": sums,
                 }).astype({"doc_id": "Int64"})
-                rare, place = tokens[~known], of[~known]
-                part = (rare >> np.uint64(8)) % np.uint64(parts)
-                order = np.argsort(part, kind="stable")
-                cuts = np.searchsorted(part[order], np.arange(parts + 1).astype(np.uint64))
-                yield pd.DataFrame([
-                    (at, int(p), rare[order[a:b]].tobytes(), place[order[a:b]].astype("<u2").tobytes())
-                    for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a
-                ], columns=["at", "part", "words", "places"])
+                for word, keys, place in asked:
+                    order, cuts = _by_part(keys, parts)
+                    keys, place = keys[order], place[order].astype("<u2")
+                    yield pd.DataFrame([(at, p, word, keys[a:b].tobytes(), place[a:b].tobytes()) for p, a, b in cuts],
+                                       columns=["at", "part", "word", "keys", "places"])
                 at += words.texts
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for found in scored(batches):
             yield found.reindex(columns=names)
 
-    schema = "at long, doc_id long, learnt boolean, n_tokens long, n_known long, base_score double, score double, part long, words binary, places binary"
+    schema = "at long, doc_id long, learnt boolean, n_tokens long, n_known long, base_score double, score double, part long, word boolean, keys binary, places binary"
     names = [c.split(" ")[0] for c in schema.split(", ")]
     out = stored(rows.mapInPandas(whole, schema), "scored")
 
-    def rare(_: tuple, asked: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
-        keys = counted["key"].to_numpy(np.int64).view(np.uint64)
-        order = np.argsort(keys)
-        keys, n = keys[order], counted["n"].to_numpy(np.float64)[order]
+    def rare(_: tuple, asked: pd.DataFrame, valued: pd.DataFrame) -> pd.DataFrame:
+        valued = valued.sort_values("key")
+        table = valued["key"].to_numpy(np.int64), valued["n"].to_numpy(np.float64), valued["value"].to_numpy(np.float64)
         sums = []
-        for at, own, places in zip(asked["at"], asked["words"], asked["places"]):
-            own, places = np.frombuffer(own, np.uint64), np.frombuffer(places, "<u2")
-            count = np.zeros(len(own))
-            if len(keys):
-                found = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-                count = np.where(keys[found] == own, n[found], 0)
-            logs = np.where(count > 0, np.log10(np.maximum(count, 1)) + word_log, unseen_log)
-            texts, number = np.unique(places, return_inverse=True)
-            sums.append(pd.DataFrame({"at": at + texts.astype(np.int64), "n_known": np.bincount(number, count > 0).astype(np.int64), "base_score": np.bincount(number, np.log10(count + 1)), "score": np.bincount(number, logs)}))
-        return pd.concat(sums) if sums else pd.DataFrame({"at": [], "n_known": [], "base_score": [], "score": []})
+        for at, word, keys, places in zip(asked["at"], asked["word"], asked["keys"], asked["places"]):
+            hit, count, value = looked_up(np.frombuffer(keys, np.uint64), table)
+            if word:
+                value = np.where(hit, value, unseen_log)
+            else:
+                hit, count = np.zeros(len(hit), bool), np.zeros(len(hit))
+            texts, number = np.unique(np.frombuffer(places, "<u2"), return_inverse=True)
+            sums.append(pd.DataFrame({"at": at + texts.astype(np.int64), "n_known": np.bincount(number, hit).astype(np.int64), "base_score": np.bincount(number, np.log10(count + 1)), "score": np.bincount(number, value)}))
+        if not sums:
+            return pd.DataFrame({"at": [], "n_known": [], "base_score": [], "score": []})
+        return pd.concat(sums).groupby("at", as_index=False).sum()
 
     part = F.pmod(F.shiftrightunsigned("key", 8), F.lit(parts)).alias("part")
-    asked = out.where("part IS NOT NULL").select("at", "part", "words", "places")
-    others = counts.where(F.col("n") < WORD_SHARE * total).select("key", "n", part)
+    asked = out.where("part IS NOT NULL").select("at", "part", "word", "keys", "places")
+    others = values.where(F.col("n") < WORD_SHARE * total).select("key", "n", "value", part)
     sums = asked.groupBy("part").cogroup(others.groupBy("part")).applyInPandas(rare, "at long, n_known long, base_score double, score double")
     sums = sums.groupBy("at").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("n_known", "base_score", "score")])
     added = lambda c: (F.col(c) + F.coalesce(f"rare_{c}", F.lit(0))).alias(c)

@@ -53,6 +53,34 @@ def test_scores_match_counting(spark, monkeypatch):
     assert sum(r.score for r in rows.values()) > sum(r.base_score for r in rows.values())
 
 
+def test_pairs_and_triples_of_rare_words_count(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "WORD_SHARE", 0.02)
+    monkeypatch.setattr(scoring, "PART_TOKENS", 500)
+    rng = np.random.default_rng(3)
+    tokens = [[*(f"w{int(w)}" for w in rng.zipf(1.5, 20)), *(["rare", "words", "meet"] if k < 3 else []), None] for k in range(150)]
+    docs = spark.createDataFrame([(k, " ".join(t[:-1])) for k, t in enumerate(tokens)], "doc_id long, text string").repartition(4)
+    learnt = [t for k, t in enumerate(tokens) if k % 5 != 1]
+    counts = [Counter(tuple(t[i:i + n]) for t in learnt for i in range(len(t) - n + 1)) for n in (1, 2, 3)]
+    total, once = sum(counts[0].values()), sum(n == 1 for n in counts[0].values())
+    unseen = min(0.5, once / (total + 1))
+    kept = [counts[0], *({g: n for g, n in c.items() if n > 1} for c in counts[1:])]
+    taken = Counter()
+    for grams in kept[1:]:
+        for gram, n in grams.items():
+            taken[gram[:-1]] += n - 0.5
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (1 - unseen) * counts[0][gram] / total if gram in counts[0] else unseen
+        seen, context = kept[len(gram) - 1].get(gram, 0), kept[len(gram) - 2].get(gram[:-1], 0)
+        left = 1 - taken[gram[:-1]] / context if context else 1
+        return (seen - 0.5 if seen else 0) / max(context, 1) + max(left, 1e-9) * chance(gram[1:])
+
+    for r in scoring.score_texts(docs, docs["doc_id"] % 5 != 1).collect():
+        t = tokens[r.doc_id]
+        assert math.isclose(r.score, sum(math.log10(chance(tuple(t[max(0, i - 2):i + 1]))) for i in range(len(t))), rel_tol=1e-9)
+
+
 def test_nothing_learnt(spark):
     docs = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string")
     rows = scoring.score_texts(docs, docs["doc_id"] > 5).collect()
