@@ -236,6 +236,13 @@ def near_links(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
     return rows.repartition(*cells).sortWithinPartitions(*cells, "asks").mapInPandas(matched, "a long, b long").distinct()
 
 
+def _rooted(marked: DataFrame, first: Column, bits: int) -> DataFrame:
+    """For each ``print``, the ``root`` of its component and the ``least`` value of ``first``."""
+    prints = marked.groupBy("print").agg(F.min(first).alias("least"))
+    links = connected(near_links(prints.select("print"), bits))
+    return prints.join(links.select(F.col("node").alias("print"), "root"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = MAX_BITS, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: key, fingerprint (16 hexadecimal digits) and component_id.
 
@@ -245,19 +252,22 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = MAX
     columns are not read. An empty table gives an empty result.
     """
     marked = stored(docs.select(F.col(key), fingerprint(F.col(text), words).alias("print")), "fingerprints")
-    prints = marked.groupBy("print").agg(F.min(key).alias("least"))
-    links = connected(near_links(prints.select("print"), bits))
-    rooted = prints.join(links.select(F.col("node").alias("print"), "root"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+    rooted = _rooted(marked, F.col(key), bits)
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     owner = rooted.join(least, "root").select("print", "component_id")
     return marked.join(owner, "print").select(key, F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = MAX_BITS, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with the smallest key of each group of near duplicates only."""
-    found = near_duplicates(docs, words, bits, key, text)
-    extra = found.where(F.col(key) != F.col("component_id")).select(key)
-    return docs.join(extra, key, "left_anti")
+    """One row of ``docs`` for each group of near duplicates: that with the smallest key, null last.
+
+    Keys may repeat, so rows are told apart by a number of their own.
+    """
+    numbered = stored(docs.select(F.struct("*").alias("doc"), fingerprint(F.col(text), words).alias("print"), F.monotonically_increasing_id().alias("row")), "numbered")
+    own = F.col("doc").getField(key)
+    marked = numbered.select("print", F.struct(own.isNull().alias("none"), own.alias("key"), "row").alias("first"))
+    kept = _rooted(marked, F.col("first"), bits).groupBy("root").agg(F.min("least").alias("least"))
+    return numbered.join(kept.select("least.row"), "row", "left_semi").select("doc.*")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,7 +67,7 @@ def test_odd_documents(spark):
     assert {(k, c) for k, _, c in got} == {(5, 3), (3, 3), (9, 3), (7, 2), (2, 2), (4, 4)}
     assert {f for k, f, _ in got if k == 5} == {"0" * 16}
     left = simhash.without_near_duplicates(docs)
-    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [2, 3, 4, 4]
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [2, 3, 4]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
@@ -81,3 +81,12 @@ def test_thresholds_meet_the_sum():
     near = np.random.default_rng(0).integers(0, 50, (4, 5, 30)).cumsum(axis=1)
     got = simhash.thresholds(near, np.array([1, 17, 137, 697, 2517]), 1)
     assert (got.sum(axis=0) == 1).all() and got.min() >= -1
+
+
+def test_one_row_stays_of_copies_with_repeated_or_no_keys(spark):
+    rows = [(1, "one two three four five six"), (1, "one two three four five six"), (None, "red green blue white black grey"),
+            (None, "red green blue white black grey"), (1, "sun moon stars sky cloud rain")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == sorted({text for _, text in rows})
