@@ -29,18 +29,18 @@ CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Bytes of a text whose words are held at once.
 AT_ONCE = 1 << 22
 
-ORDERS = """
+ORDERS = f"""
 WITH RECURSIVE steps AS (
   SELECT mask, '' AS prefix, CAST(NULL AS STRING) AS letter, 0 AS applied, 0 AS step,
          0 AS kept, 0 AS removed, 0 AS redundant, 0 AS unique_fails
-  FROM {masks}
+  FROM {{masks}}
   UNION ALL
   SELECT mask, concat(prefix, f.letter), f.letter, applied | bit, step + 1,
          CAST(mask & (applied | bit) = 0 AS INT),
          CAST(mask & bit <> 0 AND mask & applied = 0 AS INT),
          CAST(mask & bit <> 0 AND mask & applied <> 0 AS INT),
          CAST(mask = bit AS INT)
-  FROM steps JOIN {filters} f ON applied & bit = 0
+  FROM steps JOIN (VALUES {', '.join(map(str, FILTERS.items()))}) f(letter, bit) ON applied & bit = 0
 )
 SELECT mask, prefix, letter, step, kept, removed, redundant, unique_fails FROM steps WHERE step > 0
 """
@@ -108,9 +108,8 @@ def audit(docs: DataFrame, labels: DataFrame) -> DataFrame:
              .agg(F.count("*").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")))
     cells = stored(cells, "filter-cells")
 
-    spark = docs.sparkSession
-    filters = spark.createDataFrame(list(FILTERS.items()), "letter string, bit int")
-    steps = spark.sql(ORDERS, masks=cells.select("mask").distinct(), filters=filters)
+    masks = cells.select("mask").distinct().coalesce(1)  # 32 at most
+    steps = stored(docs.sparkSession.sql(ORDERS, masks=masks), "filter-steps")
     counts = cells.join(F.broadcast(steps), "mask").groupBy("part", "prefix", "letter", "step").agg(
         *[F.sum(F.col(c) * F.col("n")).alias(c) for c in ("kept", "removed", "redundant", "unique_fails")],
         F.sum(F.col("removed") * F.col("good")).alias("good_lost"), F.sum(F.col("removed") * F.col("toxic")).alias("toxic_lost"))
