@@ -3,11 +3,13 @@
 Equal sets are joined once. A set's rarest shingles, few enough that any
 partner must share one of them, go to index lists ordered by set size and by
 the shingle's position in the set. Blocks of a list whose sizes and positions
-rule out enough common shingles are skipped whole.
+rule out enough common shingles are skipped whole. Of the sets that are left,
+short bitmaps bound in how many shingles two of them differ, so that only sets
+much alike stay together, as a family.
 
-A long list means a family of sets alike. Its members meet in one place, where
-the answers of one set give those of the next: only the shingles in which the
-two differ are looked up. Members already connected need no comparison.
+A family's members meet in one place, where the answers of one set give those
+of the next: only the shingles in which the two differ are looked up. Members
+already connected need no comparison.
 """
 
 from __future__ import annotations
@@ -30,10 +32,10 @@ WORDS, PERCENT = 4, 85
 #: Shingles are counted by the first bits of their hash, which tells the very common from the rare.
 COUNTED_BITS = 17
 
-#: Sets of a list that are compared pair by pair; a longer list makes a family.
-PAIRED = 16
+#: Entries of a list whose blocks are compared one by one.
+PAIRED = 64
 
-#: A shingle counted more often than this has its list dealt over this many parts.
+#: A shingle counted more often than this makes a family of all sets in its list, dealt over this many parts.
 CROWD, PARTS = 1 << 20, 64
 
 #: Shingles of a family that one task holds; sets that stand for a larger family in each of its tasks.
@@ -69,6 +71,51 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64))
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap with at least as many bits as there are shingles; each shingle turns over one of them.
+
+    Half a bitmap's words laid over the other half give the bitmap of half the size.
+    """
+    words = 1 << max(0, int(np.ceil(np.log2(len(shingles) / 64))))
+    odd = np.bincount((shingles % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
+
+
+class Bitmaps:
+    """Bitmaps of many sets, by their number of words."""
+
+    def __init__(self, bits: list[bytes], sizes: np.ndarray):
+        self.sizes, self.words = sizes, np.array([len(b) >> 3 for b in bits])
+        self.place, self.of = np.zeros(len(bits), np.int64), {}
+        for w in np.unique(self.words).tolist():
+            own = np.flatnonzero(self.words == w)
+            self.place[own] = np.arange(len(own))
+            self.of[w] = np.frombuffer(b"".join([bits[k] for k in own.tolist()]), np.uint64).reshape(-1, w)
+
+    def _rows(self, at: np.ndarray, words: int) -> np.ndarray:
+        """Some sets' bitmaps, which have that many words or twice as many."""
+        out = np.empty((len(at), words), np.uint64)
+        for w in (words, 2 * words):
+            if len(own := np.flatnonzero(self.words[at] == w)):
+                rows = self.of[w][self.place[at[own]]]
+                out[own] = rows if w == words else rows[:, :words] ^ rows[:, words:]
+        return out
+
+    def alike(self, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+        """Whether each two sets may be linked: they differ in no fewer shingles than bits."""
+        out = np.zeros(len(a), bool)
+        near = 100 * np.minimum(self.sizes[a], self.sizes[b]) >= percent * np.maximum(self.sizes[a], self.sizes[b])
+        less = np.minimum(self.words[a], self.words[b])
+        near &= np.maximum(self.words[a], self.words[b]) <= 2 * less
+        for w in np.unique(less[near]).tolist():
+            own = np.flatnonzero(near & (less == w))
+            for at in range(0, len(own), step := max(1, (1 << 20) // w)):
+                k = own[at:at + step]
+                apart = np.bitwise_count(self._rows(a[k], w) ^ self._rows(b[k], w)).sum(axis=1, dtype=np.int64)
+                out[k] = (100 + percent) * apart <= (100 - percent) * (self.sizes[a[k]] + self.sizes[b[k]])
+        return out
+
+
 def _linked(common: np.ndarray, sizes: np.ndarray, size: int, percent: int) -> np.ndarray:
     return 100 * common >= percent * (sizes + size - common)
 
@@ -118,8 +165,8 @@ def links_of_family(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERC
     return ids[a], ids[b]
 
 
-def paired_blocks(token: np.ndarray, spot: np.ndarray, ids: np.ndarray, percent: int) -> np.ndarray:
-    """Pairs of ids that share a list and may be linked.
+def paired_blocks(token: np.ndarray, spot: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of entries, by number, that share a list and may be linked.
 
     ``spot``: a set's size and the shingle's position in it. Entries come
     sorted by token and spot; those alike in both are one block, and two blocks
@@ -128,7 +175,7 @@ def paired_blocks(token: np.ndarray, spot: np.ndarray, ids: np.ndarray, percent:
     begin = np.flatnonzero(np.concatenate([[True], (token[1:] != token[:-1]) | (spot[1:] != spot[:-1])]))
     count = np.diff(begin, append=len(token))
     token, size, rest = token[begin], spot[begin] >> 32, (spot[begin] >> 32) - (spot[begin] & 0xFFFFFFFF)
-    out = []
+    out = [np.zeros((2, 0), np.int64)]
     for step in range(len(begin)):
         i = np.arange(len(begin) - step)
         i = i[token[i] == token[i + step]]
@@ -140,36 +187,53 @@ def paired_blocks(token: np.ndarray, spot: np.ndarray, ids: np.ndarray, percent:
         n = count[i] * count[j]
         at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         i, j = np.repeat(i, n), np.repeat(j, n)
-        a, b = ids[begin[i] + at // count[j]], ids[begin[j] + at % count[j]]
-        out.append(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1)[a != b])
-    return np.unique(np.concatenate(out), axis=0) if out else np.zeros((0, 2), np.int64)
+        pairs = np.stack([begin[i] + at // count[j], begin[j] + at % count[j]])
+        out.append(pairs[:, pairs[0] < pairs[1]])
+    return tuple(np.concatenate(out, axis=1))
+
+
+def alike_in_list(maps: Bitmaps, entries: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the entries of a long list as comparing all pairs would."""
+    group, done, links = np.arange(len(entries)), np.zeros(len(entries), bool), []
+    while len(left := np.flatnonzero(~done & (group != np.bincount(group).argmax()))):
+        x = left[0]
+        done[x] = True
+        others = np.flatnonzero(group != group[x])
+        met = others[maps.alike(np.full(len(others), entries[x]), entries[others], percent)]
+        if len(met):
+            joined, first = np.unique(group[met], return_index=True)
+            links += [(entries[x], entries[k]) for k in met[first]]
+            joined = np.append(joined, group[x])
+            group[np.isin(group, joined)] = joined.min()
+    return tuple(np.array(links, np.int64).reshape(-1, 2).T)
 
 
 def _marked(docs: DataFrame, key: str, text: str, words: int) -> tuple[DataFrame, np.ndarray]:
-    """Each document's number of shingles and ``id`` of its set; how often shingles with the same first bits occur."""
+    """Each document's number of shingles, ``id`` and ``bits`` of its set; how often shingles with the same first bits occur."""
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(1 << COUNTED_BITS, np.int64)
         for rows in batches:
-            sizes, ids = [], []
+            sizes, ids, bits = [], [], []
             for s in shingle_sets(rows[text], words):
                 counts += np.bincount((s >> np.uint64(64 - COUNTED_BITS)).astype(np.int64), minlength=len(counts))
                 sizes.append(len(s))
                 ids.append(_set_id(s) if len(s) else None)
-            yield pd.DataFrame({key: rows[key], "n": np.array(sizes, np.int64), "id": pd.array(ids, "Int64"), "counted": False})
+                bits.append(parity_bits(s).tobytes() if len(s) else None)
+            yield pd.DataFrame({key: rows[key], "n": np.array(sizes, np.int64), "id": pd.array(ids, "Int64"), "bits": bits, "counted": False})
         at = np.flatnonzero(counts)
-        yield pd.DataFrame({key: pd.array([None] * len(at), rows_kind), "n": counts[at], "id": at, "counted": True})
+        yield pd.DataFrame({key: pd.array([None] * len(at), rows_kind), "n": counts[at], "id": at, "bits": None, "counted": True})
 
     kind = docs.schema[key].dataType.simpleString()
     rows_kind = "Int64" if kind in ("bigint", "int") else object
-    rows = stored(docs.select(key, text).mapInPandas(mark, f"`{key}` {kind}, n long, id long, counted boolean"), "shingle-sets")
+    rows = stored(docs.select(key, text).mapInPandas(mark, f"`{key}` {kind}, n long, id long, bits binary, counted boolean"), "shingle-sets")
     found = rows.where("counted").groupBy("id").agg(F.sum("n").alias("n")).toPandas()  # at most 2 ** COUNTED_BITS rows
     counts = np.zeros(1 << COUNTED_BITS, np.int64)
     counts[found["id"]] = found["n"]
-    return rows.where("not counted").select(key, "n", "id"), counts
+    return rows.where("not counted").select(key, "n", "id", "bits"), counts
 
 
-def _candidates(docs: DataFrame, text: str, counts: np.ndarray, words: int, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` of sets that may be linked, and links of each ``family`` of sets in long lists."""
+def _families(docs: DataFrame, bits: DataFrame, text: str, counts: np.ndarray, words: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect the sets of each family; any two that are to be linked are in the same one."""
     common = docs.sparkSession.sparkContext.broadcast(counts)
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -187,33 +251,50 @@ def _candidates(docs: DataFrame, text: str, counts: np.ndarray, words: int, perc
             if parts:
                 yield pd.DataFrame(dict(zip(("token", "part", "spot", "id"), map(np.concatenate, zip(*parts)))))
 
+    def shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Entries of lists with more than one; the last entry of a batch waits for the next."""
+        rest, before = np.zeros((0, 4), np.int64), None
+        for rows in batches:
+            rows = np.concatenate([rest, rows.to_numpy(np.int64)])
+            same = np.concatenate([[before == tuple(rows[0, :2])], (rows[1:, :2] == rows[:-1, :2]).all(axis=1)])
+            keep = same[:-1] | same[1:] | (rows[:-1, 1] > 0)  # other parts may hold more of a crowded list
+            before = tuple(rows[-2, :2]) if len(rows) > 1 else before
+            rest = rows[-1:]
+            yield pd.DataFrame(rows[:-1][keep], columns=["token", "part", "spot", "id"])
+        if len(rest) and (before == tuple(rest[0, :2]) or rest[0, 1] > 0):
+            yield pd.DataFrame(rest, columns=["token", "part", "spot", "id"])
+
     def met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Lists come one after another; the last of a batch may go on in the next."""
-        rest, long = np.zeros((0, 4), np.int64), None
+        rest = None
         for rows in batches:
-            rows = np.concatenate([rest, rows.to_numpy(np.int64)])
-            begin = np.flatnonzero(np.concatenate([[True], (rows[1:, :2] != rows[:-1, :2]).any(axis=1)]))
-            count = np.diff(begin, append=len(rows))
-            family = (count > PAIRED) | (rows[begin, 1] > 0)
-            family[0] |= long == tuple(rows[0, :2])
-            long = tuple(rows[-1, :2]) if family[-1] else None
-            rest = rows[:0] if family[-1] else rows[begin[-1]:]
-            family = np.repeat(family, count)
-            yield from told(rows[:len(rows) - len(rest)], family[:len(rows) - len(rest)])
-        yield from told(rest, np.zeros(len(rest), bool))
-
-    def told(rows: np.ndarray, family: np.ndarray) -> Iterator[pd.DataFrame]:
-        if family.any():
-            a, b = spanning_stars(rows[family, 3], rows[family, 0])
-            yield pd.DataFrame({"a": a, "b": b, "family": True})
-        token, _, spot, ids = rows[~family].T
-        if len(token):
-            pairs = paired_blocks(token, spot, ids, percent)
-            yield pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1], "family": False})
+            rows = rows if rest is None else pd.concat([rest, rows], ignore_index=True)
+            begin = int(np.searchsorted(rows["token"].to_numpy(), rows["token"].iloc[-1]))
+            rest = rows.iloc[begin:]
+            if begin:
+                yield told(rows.iloc[:begin])
+        if rest is not None:
+            yield told(rest)
+
+    def told(rows: pd.DataFrame) -> pd.DataFrame:
+        token, spot, ids = (rows[c].to_numpy(np.int64) for c in ("token", "spot", "id"))
+        maps = Bitmaps(rows["bits"].tolist(), spot >> 32)
+        begin = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
+        count = np.diff(begin, append=len(token))
+        short = np.flatnonzero(np.repeat(count <= PAIRED, count))
+        a, b = paired_blocks(token[short], spot[short], percent) if len(short) else (short, short)
+        fits = maps.alike(short[a], short[b], percent)
+        links = [(short[a[fits]], short[b[fits]])]
+        links += [alike_in_list(maps, np.arange(k, k + n), percent) for k, n in zip(begin.tolist(), count.tolist()) if n > PAIRED]
+        a, b = (ids[np.concatenate(side)] for side in zip(*links))
+        return pd.DataFrame(dict(zip("ab", spanning_stars(a, b)))) if len(a) else pd.DataFrame({"a": a, "b": b})
 
     lists = docs.select(text).mapInPandas(listed, "token long, part long, spot long, id long")
     lists = lists.repartition("token", "part").sortWithinPartitions("token", "part", "spot", "id")
-    return stored(lists.mapInPandas(met, "a long, b long, family boolean").distinct(), "shingle-candidates")
+    lists = stored(lists.mapInPandas(shared, "token long, part long, spot long, id long"), "shingle-lists")
+    crowds = lists.where("part > 0").select(F.col("id").alias("a"), F.col("token").alias("b"))
+    lists = lists.where("part = 0").join(bits, "id").select("token", "spot", "id", "bits").repartition("token").sortWithinPartitions("token", "spot", "id")
+    return lists.mapInPandas(met, "a long, b long").union(crowds)
 
 
 def _in_cells(cells: DataFrame, percent: int) -> DataFrame:
@@ -223,7 +304,9 @@ def _in_cells(cells: DataFrame, percent: int) -> DataFrame:
         a, b = links_of_family(rows["id"].to_numpy(), rows["shingles"].tolist(), percent)
         return pd.DataFrame({"a": a, "b": b})
 
-    return cells.groupBy("family", "i", "j").applyInPandas(linked, "a long, b long")
+    keys = ["family", "i", "j"]
+    parts = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # little to read, much to compute: no fewer tasks
+    return cells.repartition(parts, *keys).groupBy(*keys).applyInPandas(linked, "a long, b long")
 
 
 def _family_links(members: DataFrame, percent: int) -> DataFrame:
@@ -271,15 +354,12 @@ def shingle_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     read. An empty table gives an empty result.
     """
     marked, counts = _marked(docs, key, text, words)
-    found = _candidates(docs, text, counts, words, percent)
-    families = connected(found.where("family")).toDF("id", "family")
-    side = {c: families.toDF(c, f"of_{c}") for c in "ab"}
-    pairs = found.where("not family").select("a", "b").join(side["a"], "a", "left").join(side["b"], "b", "left")
-    pairs = stored(pairs.where("not (of_a <=> of_b) or of_a is null").select("a", "b"), "shingle-pairs")
+    full = marked.where("id is not null")
+    distinct = stored(full.groupBy("id").agg(F.min(key).alias("least"), F.first("bits").alias("bits")), "distinct-sets")
+    families = stored(connected(_families(docs, distinct.select("id", "bits"), text, counts, words, percent)).toDF("id", "family"), "families")
 
     # only sets that may have partners are made again, from one document each
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("id")).union(families.select("id")).distinct()
-    chosen = marked.join(asked, "id", "left_semi").groupBy("id").agg(F.min(key).alias(key)).select(key)
+    chosen = distinct.join(families, "id", "left_semi").select(F.col("least").alias(key))
 
     def made(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -287,13 +367,10 @@ def shingle_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
             yield pd.DataFrame({"id": np.array([_set_id(s) for s in full], np.int64), "shingles": pd.Series([s.view(np.int64) for s in full], dtype=object)})
 
     sets = stored(docs.select(key, text).join(chosen, key, "left_semi").mapInPandas(made, "id long, shingles array<long>"), "shingles")
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    both = both.withColumn("common", F.size(F.array_intersect("x", "y"))).where(100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common")))
-    links = both.select("a", "b").union(_family_links(sets.join(families, "id").select("family", "id", "shingles"), percent))
+    links = _family_links(sets.join(families, "id").select("family", "id", "shingles"), percent)
 
     roots = connected(links).toDF("id", "root")
-    full = marked.where("id is not null")
-    owner = full.groupBy("id").agg(F.min(key).alias("least")).join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    owner = distinct.select("id", "least").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     least = owner.groupBy("root").agg(F.min("least").alias("component_id"))
     grouped = full.join(owner.join(least, "root").select("id", "component_id"), "id")
     alone = marked.where("id is null").withColumn("component_id", F.col(key))

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 
 from agebook.llm import shingles
 from agebook.sources.tables import Tables
@@ -66,8 +67,9 @@ def test_matches_all_pairs(spark):
     assert found(spark, rows, words=2, percent=60) == brute(rows, 2, 60)
 
 
-def test_large_families_are_dealt_out(spark, monkeypatch):
-    for name, value in (("HELD", 900), ("LEADERS", 2), ("PAIRED", 3), ("CROWD", 40), ("ANSWERED", 2)):
+@pytest.mark.parametrize("crowd", [40, 1 << 20])
+def test_large_families_are_dealt_out(spark, monkeypatch, crowd):
+    for name, value in (("HELD", 900), ("LEADERS", 2), ("PAIRED", 3), ("CROWD", crowd), ("ANSWERED", 2)):
         monkeypatch.setattr(shingles, name, value)
     rows = families(2)
     assert found(spark, rows) == brute(rows)
