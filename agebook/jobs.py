@@ -633,37 +633,32 @@ def approval_stream_apply(spark, root):
 
 
 def carry_train(spark, root):
-    return tp.carry_train(Context(spark, root).training(), md.ForestSettings(), threads=8)
+    return tp.carry_train(Context(spark, root).training(), md.CARRY)
 
 
 def carry_tune(spark, root):
-    return tp.carry_tune(Context(spark, root).training(), md.CARRY_GRID, threads=8)
+    return tp.carry_tune(Context(spark, root).training(), md.CARRY_GRID)
 
 
 def bucket_regress(spark, root):
-    return tp.bucket_regress(Context(spark, root).training(), md.RegressorSettings(), threads=8)
+    return tp.bucket_regress(Context(spark, root).training(), md.REGRESS)
 
 
 def model_publish(spark, root):
+    """The model registry with a new record for every tenant."""
     c = Context(spark, root)
-    return tp.publish(spark, c.training(), c.t.tenants, c.t.model_registry, md.ForestSettings(), md.RegressorSettings(),
-                      threads=8)
+    return tp.registered(c.t.model_registry, tp.publish(c.training(), md.CARRY, md.REGRESS))
 
 
 def retrain_models(spark, root):
     """Retrain the tenants whose approvals ask for it, on the stored ledger
-    with approved rows applied, and publish the new models."""
+    with approved rows applied, and register the new models."""
     c = Context(spark, root)
-    queue = mg.retrain_queue(c.t.approvals).where("retrain")
-    ids = [r["client_id"] for r in queue.select("client_id").orderBy("client_id").collect()]
-    ledger = mg.apply_approvals(stored_ledger(c.t.ar_ledger, audit=False),
-                                mg.approved_rows(c.t.approvals).select(
-                                    "client_id", "month", "description", *rep.BUCKETS, "total", "predicted",
-                                    "approved_at").withColumnRenamed("approved_at", "created_at"))
-    training = training_ledger(ledger.select("client_id", "month", "description", *rep.BUCKETS, "total",
-                                             "predicted", "created_at"), c.corrections)
-    return tp.publish(spark, training, c.t.tenants, c.t.model_registry, md.ForestSettings(), md.RegressorSettings(),
-                      clients=ids, threads=8)
+    cols = ["client_id", "month", "description", *rep.BUCKETS, "total", "predicted"]
+    ledger = mg.apply_approvals(stored_ledger(c.t.ar_ledger, audit=False), mg.approved_rows(c.t.approvals).select(*cols, "approved_at"))
+    training = training_ledger(ledger.select(*cols, "created_at"), c.corrections)
+    records = tp.publish(training, md.CARRY, md.REGRESS, clients=mg.retrain_queue(c.t.approvals).where("retrain"))
+    return tp.registered(c.t.model_registry, records)
 
 
 # ---- forecasts -------------------------------------------------------------------------------
