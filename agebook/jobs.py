@@ -22,6 +22,7 @@ from agebook.operators import projection as pj
 from agebook.operators import reconcile as rc
 from agebook.operators import reports as rep
 from agebook.operators import requests as rq
+from agebook.operators import rolls as ro
 from agebook.plans import forecast as fp
 from agebook.plans import ingest as ip
 from agebook.plans import training as tp
@@ -29,6 +30,7 @@ from agebook.session import cut_lineage
 from agebook.sources import exports as ex
 from agebook.sources.ledger import ledger_scan as _ledger_scan
 from agebook.sources.ledger import stored_ledger, training_ledger
+from agebook.sources.store import materialised
 from agebook.sources.tables import Tables
 from agebook.streaming import upserts as su
 
@@ -163,6 +165,28 @@ def customer_aliases(spark, root):
     return rep.customer_aliases(c.t.ar_ledger, c.corrections)
 
 
+def _balances(c: Context) -> DataFrame:
+    return ro.customer_balances(c.t.ar_ledger, c.corrections)
+
+
+def roll_rates(spark, root):
+    return ro.roll_rates(ro.pair_rolls(_balances(Context(spark, root))))
+
+
+def roll_backtest(spark, root):
+    return ro.roll_backtest(ro.pair_rolls(_balances(Context(spark, root))))
+
+
+def collections_outlook(spark, root):
+    balances = _balances(Context(spark, root))
+    return ro.collections_outlook(balances, materialised(ro.roll_rates(ro.pair_rolls(balances)), "roll-rates"))
+
+
+def forecast_accuracy(spark, root):
+    c = Context(spark, root)
+    return mt.forecast_accuracy(fc.approved_forecast(c.t.approvals), _balances(c), c.corrections)
+
+
 # ---- training sets ---------------------------------------------------------------------------
 
 def carry_labels(spark, root):
@@ -323,7 +347,8 @@ def reconcile(spark, root):
     adjustment line, then checked column by column."""
     a = Approved(Context(spark, root))
     from agebook.plans.balance import reconcile_report
-    rows, _checks = reconcile_report(a.rt, a.targets, a.caps(), gid="approval_id", with_columns=True)
+    rows, checks = reconcile_report(a.rt, a.targets, a.caps(), gid="approval_id", with_columns=True)
+    side_output(spark, "reconcile_checks", checks)
     return rows
 
 
@@ -558,7 +583,7 @@ def aging_reshape(spark, root):
 def ingest_stats(spark, root):
     u = Upload(Context(spark, root))
     stats = ig.ingest_stats(u.cells, u.headers, u.months, u.filtered())
-    side_output(spark, "failed_workbooks", stats.where(F.col("kept") == 0).withColumn("reason", F.lit("no_rows")))
+    side_output(spark, "failed_workbooks", ig.failed_workbooks(u.cells, u.filtered()))
     return stats
 
 
@@ -655,7 +680,7 @@ def retrain_models(spark, root):
     with approved rows applied, and register the new models."""
     c = Context(spark, root)
     cols = ["client_id", "month", "description", *rep.BUCKETS, "total", "predicted"]
-    ledger = mg.apply_approvals(stored_ledger(c.t.ar_ledger, audit=False), mg.approved_rows(c.t.approvals).select(*cols, "approved_at"))
+    ledger = mg.apply_approvals(stored_ledger(c.t.ar_ledger).select(*cols, "created_at", "approved_at"), mg.approved_rows(c.t.approvals).select(*cols, "approved_at"))
     training = training_ledger(ledger.select(*cols, "created_at"), c.corrections)
     records = tp.publish(training, md.CARRY, md.REGRESS, clients=mg.retrain_queue(c.t.approvals).where("retrain"))
     return tp.registered(c.t.model_registry, records)
@@ -673,25 +698,43 @@ def gap_fill(spark, root):
     return pj.gap_fill(limited, cands, r.resolved.join(r.prior().select("request_id").distinct(), "request_id", "left_semi"))
 
 
-def _forecast(spark, root):
-    """Rows and summary of all forecasts; requests that could not be served are
-    written as a side table with the reason."""
-    c = Context(spark, root)
-    r = Requests(c)
-    stored, prior = c.stored(), r.prior()
-    invalid = r.validated.where(~F.col("valid")).select("request_id", "reason").distinct()
-    side_output(spark, "rejected_forecasts", invalid.unionByName(r.rejected))
-    return fp.forecast_report(r.valid, r.resolved, prior, stored, rep.recent_weights(stored),
-                              rep.customer_recency(c.training()), c.corrections)
+class Served:
+    """Forecast requests served with the carry models of their tenants."""
+
+    def __init__(self, c: Context):
+        self.c, self.r = c, Requests(c)
+        self.prior = materialised(self.r.prior(), "prior-month")
+        self.training = c.training()
+        forests, self.version = tp.publish_carry(self.training, md.CARRY)
+        self.scores = materialised(tp.model_scores(self.prior, forests, c.corrections), "carry-scores")
+
+    def report(self):
+        """Rows and summary of all forecasts; requests that could not be served
+        are written as a side table with the reason."""
+        r, stored = self.r, self.c.stored()
+        invalid = r.validated.where(~F.col("valid")).select("request_id", "reason").distinct()
+        side_output(self.c.spark, "rejected_forecasts", invalid.unionByName(r.rejected))
+        return fp.forecast_report(r.valid, r.resolved, self.prior, stored, rep.recent_weights(stored),
+                                  rep.customer_recency(self.training), self.c.corrections, self.scores)
+
+
+def model_forecast(spark, root):
+    """Every prior-month customer's chance to still owe, by the tenant's published
+    model; the forecasts that follow from it are written as a side table."""
+    served = Served(Context(spark, root))
+    side_output(spark, "model_forecast_rows", served.report()[0])
+    scores = served.prior.join(served.r.valid.select("request_id", "threshold"), "request_id").join(served.scores, ["request_id", "row_ord"], "left")
+    return scores.select("request_id", "row_ord", "description", F.when(F.col("carry_proba").isNotNull(), served.version).alias("model_version"),
+                         "carry_proba", (F.col("carry_proba") >= F.col("threshold")).alias("carried"))
 
 
 def forecast_report(spark, root):
-    return _forecast(spark, root)[0]
+    return Served(Context(spark, root)).report()[0]
 
 
 def forecast_summary(spark, root):
     """How far each served forecast meets its requested totals."""
-    return _forecast(spark, root)[1]
+    return Served(Context(spark, root)).report()[1]
 
 
 def generate_month(spark, root):
@@ -717,8 +760,12 @@ def match_keys(spark, root):
 
 
 def upload_ingest(spark, root):
+    """The ledger with every uploaded workbook booked; workbooks that failed and
+    the tenant table with newly registered tenants are written as side tables."""
     c = Context(spark, root)
-    ledger, _failed, _tenants = ip.upload_ingest(c.t.sheet_cells, c.t.tenants, c.t.ar_ledger)
+    ledger, failed, tenants = ip.upload_ingest(c.t.sheet_cells, c.t.tenants, c.t.ar_ledger)
+    side_output(spark, "failed_workbooks", failed)
+    side_output(spark, "tenants", tenants)
     return ledger
 
 

@@ -45,14 +45,14 @@ def approved_forecast(approvals: DataFrame) -> DataFrame:
 
 def column_targets(forecast: DataFrame) -> DataFrame:
     """Control totals derived from a forecast's own column sums S:
-    0-30 floor(1.1 S) + 1, 31-60 and 61-90 floor(0.9 S), 90+ S + 7."""
+    0-30 floor(1.1 S) + 1, 31-60 and 61-90 floor(0.9 S), 90+ S + 7 rounded half to even."""
     s = forecast.groupBy("approval_id").agg(*[F.sum(c).alias(c) for c in AGED])
     return s.select(
         "approval_id",
         (F.floor(F.col("b0_30") * 1.1) + 1).cast("long").alias("t0_30"),
         F.floor(F.col("b31_60") * 0.9).cast("long").alias("t31_60"),
         F.floor(F.col("b61_90") * 0.9).cast("long").alias("t61_90"),
-        (F.col("b90_plus") + 7).cast("long").alias("t90_plus"),
+        F.bround(F.col("b90_plus") + 7, 0).cast("long").alias("t90_plus"),
     )
 
 

@@ -201,6 +201,13 @@ def ingest_stats(cells: DataFrame, headers: DataFrame, months: DataFrame, filter
     )
 
 
+def failed_workbooks(cells: DataFrame, filtered: DataFrame) -> DataFrame:
+    """Accepted workbooks that yield no customer rows at all, dated or not, with the reason."""
+    files = cells.select("upload_id", "path", "client_name").dropDuplicates(["upload_id"])
+    kept = filtered.where("keep_upload").select("upload_id").distinct()
+    return files.join(kept, "upload_id", "left_anti").withColumn("reason", F.lit("no_rows"))
+
+
 # ---- batch dialect ---------------------------------------------------------------------------
 
 BATCH_EXACT_ROWS = 15

@@ -12,6 +12,8 @@ holds no older debt) and ``is_new`` (customer absent last month).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,10 +105,11 @@ def adjustment_row(values: DataFrame, targets: DataFrame, gid: str = "approval_i
 
 
 def _long(values: DataFrame, gid: str, cols=OLDER) -> DataFrame:
-    """Older columns in long form: (gid, line, column, value, cap, flags)."""
+    """Older columns in long form: (gid, line, column, value, cap, flags).
+    Caps are whole and not negative; null means none."""
     stack = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).alias("value"),
-                 F.col(CAP_OF[c]).cast("double").alias("cap")) for c in cols
+                 F.greatest(F.bround(F.col(CAP_OF[c]).cast("double"), 0), F.when(F.col(CAP_OF[c]).isNotNull(), 0.0)).alias("cap")) for c in cols
     ]))
     keep = [gid, "line", "fresh", "is_new", "is_override"]
     return values.select(*keep, stack.alias("_x")).select(*keep, "_x.*")
@@ -131,7 +134,7 @@ def cap_redistribute(values: DataFrame, caps: DataFrame, gid: str = "approval_id
     df = df.withColumn("_e", F.sum("_removed").over(Window.partitionBy(*g)))
     room = F.when(F.col("fresh"), F.lit(0)).when(F.col("cap").isNull(), F.col("_e")).otherwise(F.col("cap") - F.col("_v"))
     df = df.withColumn("_room", F.floor(room))
-    df = level_fill(df, g, "_room", "_e", "line", take="_take", shortfall="shortfall")
+    df = level_fill(df, g, "_room", "_e", "line", take="_take", shortfall="shortfall", first_spare=True)
     df = df.withColumn("value", F.floor(F.col("_v") + F.col("_take")))
     df = df.drop("_v", "_removed", "_e", "_room", "_take")
     return _long_output(df, gid) if long_output else df
@@ -152,7 +155,7 @@ def fresh_sweep(values: DataFrame, caps: DataFrame, targets: DataFrame, gid: str
     grow_room = F.when(F.col("cap").isNull(), F.col("_gap")).otherwise(F.col("cap") - F.col("_v"))
     room = F.when(F.col("fresh"), F.lit(0)).when(F.col("_gap") > 0, F.floor(grow_room)).otherwise(F.col("_v"))
     df = df.withColumn("_room", room).withColumn("_need", F.abs(F.col("_gap")))
-    df = level_fill(df, g, "_room", "_need", "line", take="_take", shortfall="shortfall")
+    df = level_fill(df, g, "_room", "_need", "line", take="_take", shortfall="shortfall", first_spare=True)
     df = df.withColumn("value", F.when(F.col("_gap") > 0, F.col("_v") + F.col("_take"))
                        .otherwise(F.col("_v") - F.col("_take")))
     df = df.drop("_v", "_gap", "_room", "_need", "_take", "_t")
@@ -176,10 +179,8 @@ def unit_drift(values: DataFrame, caps: DataFrame, targets: DataFrame, gid: str
     def cap(c):
         return F.lit(None).cast("double") if c == "b0_30" else F.col(CAP_OF[c])
 
-    def movable(c, d, extra_new=False):
-        base = ~F.col("is_override") if c == "b0_30" else ~F.col("fresh")
-        if extra_new and c != "b0_30":
-            base = base & ~F.col("is_new")
+    def movable(c, d):
+        base = ~F.col("is_override") if c == "b0_30" else ~F.col("fresh") & ~F.col("is_new")
         can_add = F.coalesce(F.col(c) + 1 <= cap(c), F.lit(True))
         return base & F.when(d == 1, can_add).when(d == -1, F.col(c) >= 1).otherwise(F.lit(False))
 
@@ -194,7 +195,7 @@ def unit_drift(values: DataFrame, caps: DataFrame, targets: DataFrame, gid: str
     total_t = sum((F.col(TARGET_OF[c]) for c in AGED[1:]), F.col(TARGET_OF[AGED[0]]))
     df = df.withColumn("_d", total_t - F.sum(_aged_sum()).over(w))
     for c in DRIFT_ORDER:
-        df = df.withColumn(f"_f_{c}", F.min(F.when(movable(c, F.col("_d"), True), F.col("line"))).over(w))
+        df = df.withColumn(f"_f_{c}", F.min(F.when(movable(c, F.col("_d")), F.col("line"))).over(w))
     chosen = F.coalesce(*[F.when(F.col(f"_f_{c}").isNotNull(), F.lit(c)) for c in DRIFT_ORDER])
     df = df.withColumn("_c", chosen)
     for c in DRIFT_ORDER:
@@ -237,10 +238,11 @@ def capped_rebalance(values: DataFrame, caps: DataFrame, targets: DataFrame, gid
         *TARGET_OF.values(), *CAP_OF.values(), "cap_total")
 
 
-def consolidate_small(forecast: DataFrame, max_small: int = 25, gid: str = "approval_id") -> DataFrame:
+def consolidate_small(forecast: DataFrame, max_small: int = 25, gid: str = "approval_id", summed: Sequence[str] = ()) -> DataFrame:
     """Merge many small lines (0 < sum < 1,000, not overrides) into groups of
     five named '<largest> & Others'; the largest ``max_small div 2`` stay.
-    Fresh and carried lines are grouped apart; fresh groups keep only 0-30."""
+    Fresh and carried lines are grouped apart; fresh groups keep only 0-30.
+    Columns named in ``summed`` are added up for each group too."""
     s = _aged_sum()
     df = forecast.withColumn("_s", s).withColumn("_small", ~F.col("is_override") & (F.col("_s") > 0) & (F.col("_s") < 1000))
     df = df.withColumn("_nsmall", F.sum(F.col("_small").cast("int")).over(Window.partitionBy(gid)))
@@ -250,7 +252,7 @@ def consolidate_small(forecast: DataFrame, max_small: int = 25, gid: str = "appr
     df = df.withColumn("_merge", merge)
     flags = ["is_override", "user_added", "auto_generated"]
     keep_cols = [gid, "line", "description", *AGED, *flags]
-    kept = df.where(~F.col("_merge")).select(*keep_cols, F.lit(False).alias("merged"))
+    kept = df.where(~F.col("_merge")).select(*keep_cols, F.lit(False).alias("merged"), *summed)
     pool = df.where(F.col("_merge"))
     gw = Window.partitionBy(gid, "fresh").orderBy(F.col("_s").desc(), F.col("line"))
     pool = pool.withColumn("_grp", F.floor((F.row_number().over(gw) - 1) / 5))
@@ -259,16 +261,16 @@ def consolidate_small(forecast: DataFrame, max_small: int = 25, gid: str = "appr
         F.count(F.lit(1)).alias("_n"),
         F.min("line").alias("line"),
         *[F.sum(c).alias(c) for c in AGED],
-        *[F.max(F.col(f).cast("int")).cast("boolean").alias(f) for f in flags],
+        *[F.max(F.col(f).cast("int")).cast("boolean").alias(f) for f in flags], *[F.sum(c).alias(c) for c in summed],
     )
     grouped = grouped.withColumns({c: F.when(F.col("fresh"), F.lit(0.0)).otherwise(F.col(c)) for c in OLDER})
     grouped = grouped.where(_aged_sum() > 0).select(
         gid, "line",
         F.when(F.col("_n") >= 2, F.concat(F.col("_first"), F.lit(" & Others"))).otherwise(F.col("_first"))
         .alias("description"),
-        *[F.col(c).cast("double") for c in AGED], *flags, (F.col("_n") >= 2).alias("merged"),
+        *[F.col(c).cast("double") for c in AGED], *flags, (F.col("_n") >= 2).alias("merged"), *summed,
     )
-    return kept.select(gid, "line", "description", *[F.col(c).cast("double") for c in AGED], *flags, "merged") \
+    return kept.select(gid, "line", "description", *[F.col(c).cast("double") for c in AGED], *flags, "merged", *summed) \
         .unionByName(grouped)
 
 

@@ -23,6 +23,7 @@ from agebook.session import cut_lineage
 
 GID = "request_id"
 FLAGS = ["is_override", "user_added", "auto_generated", "protected_0_30"]
+PRIOR = ["p0_30", "p31_60", "p61_90", "p90_plus", "pt"]
 
 
 def request_candidates(forecast: DataFrame, valid: DataFrame, ranking: DataFrame, corr: Corrections,
@@ -62,7 +63,8 @@ def project(prior_p: DataFrame, prior: DataFrame, valid: DataFrame, resolved: Da
         *pj.NEW, "auto_generated", "protected_0_30")
     lines = _as_lines(limited.select(GID, "row_ord", "description", *pj.NEW)).unionByName(
         _as_lines(gap_rows.withColumn("is_override", F.lit(False)).withColumn("user_added", F.lit(False))))
-    return rc.consolidate_small(lines.withColumn("merged", F.lit(False)), max_small=max_small, gid=GID).join(
+    lines = lines.join(prior_p.select(GID, F.col("row_ord").alias("line"), *PRIOR), [GID, "line"], "left")
+    return rc.consolidate_small(lines.withColumn("merged", F.lit(False)), max_small=max_small, gid=GID, summed=PRIOR).join(
         lines.select(GID, "line", "protected_0_30", "fresh", "is_new"), [GID, "line"], "left").withColumns({
             "protected_0_30": F.coalesce("protected_0_30", F.col("auto_generated")),
             "fresh": F.col("user_added") | F.col("auto_generated"),
@@ -110,6 +112,9 @@ def forecast_report(valid: DataFrame, resolved: DataFrame, prior: DataFrame, sto
                                         .withColumn("protected_0_30", F.lit(False))).withColumn(
         "merged", F.lit(False)), allowMissingColumns=True)
     lines = cut_lineage(lines)
+    # a merged line has no customer of its own last month: its members' balances count together
+    members = lines.where("merged").select(GID, "line", F.struct(*[F.col(p).alias(b) for p, b in zip(PRIOR, [*rc.AGED, "total"])]).alias("m"))
+    lines = lines.drop(*PRIOR)
     # manual entries: matched ones become exact 0-30 amounts, new ones merge or append
     split = rq.entry_split(valid, prior, corr)
     ov = pj.latest_entry_per_key(split.where("matched"))
@@ -130,6 +135,7 @@ def forecast_report(valid: DataFrame, resolved: DataFrame, prior: DataFrame, sto
     best = keyed_prior.groupBy(GID, "ckey").agg(
         F.max_by(F.struct("b0_30", "b31_60", "b61_90", "b90_plus", "total"), F.col("row_ord")).alias("c"))
     keyed = add_clean_key(lines, "description", "ckey", corr).join(best, [GID, "ckey"], "left")
+    keyed = keyed.join(members, [GID, "line"], "left").withColumn("c", F.coalesce("c", "m")).drop("m")
     lines = keyed.withColumn("is_new", F.col("c").isNull()).withColumns({
         c: F.when(F.col("is_new") | F.col("fresh"), F.lit(0.0)).otherwise(F.col(c)) for c in rc.OLDER})
     targets = split_targets(resolved, lines)
@@ -170,7 +176,7 @@ def generate_month(stored: DataFrame, ranking: DataFrame, corr: Corrections, sco
     valid = next_month_requests(stored)
     resolved = rq.target_resolve(valid)
     prior, _ = rq.prior_month(valid, stored)
-    lines = project(rq.prior_rows(prior), prior, valid, resolved, ranking, corr, scores, max_small)
+    lines = project(rq.prior_rows(prior), prior, valid, resolved, ranking, corr, scores, max_small).drop(*PRIOR)
     targets = split_targets(resolved, lines)
     rows, _ = reconcile_report(lines, targets.drop("has_columns"), None, gid=GID, with_columns=False)
     return rows

@@ -27,8 +27,7 @@ def upload_documents(cells: DataFrame, tenants: DataFrame) -> tuple[DataFrame, D
     months = ig.sheet_month(accepted)
     roles = ig.column_roles(accepted, headers)
     rows = ig.total_derive(ig.row_filter(ig.ledger_standardize(accepted, headers, roles, months)))
-    stats = ig.ingest_stats(accepted, headers, months, rows)
-    failed = stats.where(F.col("kept") == 0).withColumn("reason", F.lit("no_rows"))
+    failed = ig.failed_workbooks(accepted, rows)
     docs = ig.aging_reshape(rows)
     resolved = mg.client_resolve(docs.select("client_name"), tenants)
     docs = docs.join(resolved.select("client_name", "client_id"), "client_name")
