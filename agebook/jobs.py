@@ -18,6 +18,7 @@ from agebook.operators import ingest as ig
 from agebook.operators import merges as mg
 from agebook.operators import metrics as mt
 from agebook.operators import models as md
+from agebook.operators import placement as pl
 from agebook.operators import projection as pj
 from agebook.operators import reconcile as rc
 from agebook.operators import reports as rep
@@ -422,6 +423,11 @@ def target_resolve(spark, root):
     return Requests(Context(spark, root)).resolved
 
 
+def target_feasibility(spark, root):
+    r = Requests(Context(spark, root))
+    return pl.target_feasibility(r.resolved, r.prior())
+
+
 def prior_month(spark, root):
     r = Requests(Context(spark, root))
     rows = r.prior()
