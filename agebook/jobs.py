@@ -593,6 +593,11 @@ def ingest_stats(spark, root):
     return stats
 
 
+def upload_footing(spark, root):
+    u = Upload(Context(spark, root))
+    return ig.upload_footing(u.cells, u.roles(), u.filtered())
+
+
 def client_resolve(spark, root):
     c = Context(spark, root)
     resolved = mg.client_resolve(c.t.sheet_cells, c.t.tenants)

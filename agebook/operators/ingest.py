@@ -201,6 +201,30 @@ def ingest_stats(cells: DataFrame, headers: DataFrame, months: DataFrame, filter
     )
 
 
+FOOTED = {"current": "current_col", "0_30": "b0_30_col", "31_60": "b31_60_col", "61_90": "b61_90_col", "90_plus": "b90_plus_col", "total": "total_col"}
+
+
+def upload_footing(cells: DataFrame, roles: DataFrame, filtered: DataFrame) -> DataFrame:
+    """Each amount column of a sheet: its last total row against the sum of the customer rows.
+
+    ``stated`` is null where the sheet has no total row or no amount there; a
+    column foots if the two differ by 1 at most.
+    """
+    named = F.lower(strip(F.regexp_replace(F.col("description"), ":$", ""))).isin(SUMMARY_NAMES)
+    sheets = filtered.groupBy(*SHEET).agg(F.count_if("keep_upload").alias("customers"), F.max(F.when(named, F.col("row_idx"))).alias("total_row"))
+    columns = F.filter(F.array(*[F.struct(F.lit(part).alias("part"), F.col(c).alias("col_idx")) for part, c in FOOTED.items()]), lambda x: x["col_idx"].isNotNull())
+    parts = roles.select(*SHEET, F.explode(columns).alias("_p")).select(*SHEET, "_p.*").join(sheets, SHEET)
+    amount = upload_amount(F.col("value"))
+    amounts = cells.select(*ROW, "col_idx", F.when(~F.isnan(amount) & (F.abs(amount) < float("inf")), amount).alias("amount"))
+    booked = filtered.select(*ROW, "keep_upload")
+    at = amounts.join(parts, [*SHEET, "col_idx"]).join(booked, ROW)
+    sums = at.groupBy(*SHEET, "part").agg(F.sum(F.when(F.col("keep_upload"), F.col("amount"))).alias("summed"),
+                                          F.max(F.when(F.col("row_idx") == F.col("total_row"), F.col("amount"))).alias("stated"))
+    out = parts.join(sums, [*SHEET, "part"], "left").withColumn("summed", F.coalesce("summed", F.lit(0.0)))
+    out = out.withColumn("diff", F.round(F.col("summed") - F.col("stated"), 2))
+    return out.select(*SHEET, "part", "customers", "stated", "summed", "diff", (F.abs("diff") <= 1).alias("foots"))
+
+
 def failed_workbooks(cells: DataFrame, filtered: DataFrame) -> DataFrame:
     """Accepted workbooks that yield no customer rows at all, dated or not, with the reason."""
     files = cells.select("upload_id", "path", "client_name").dropDuplicates(["upload_id"])
