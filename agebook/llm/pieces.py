@@ -24,8 +24,8 @@ from agebook.sources.tables import Tables
 
 SPACE = "▁"
 
-#: Encoded runs of characters kept by a worker before it starts afresh.
-KEPT_RUNS = 600_000
+#: Bytes of encoded runs and parts that a worker keeps, about, before it starts afresh; what one takes besides its characters and ids.
+KEPT, EACH = 150 << 20, 220
 
 #: Characters read between two looks for a common boundary.
 LOOK = 64
@@ -75,6 +75,11 @@ class Pieces:
         self.runs = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone}]" if alone else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.pairs = {p[k:k + 2] for p in self.ids for k in range(len(p) - 1)}
         self.known: dict[str, bytes] = {}
+        self.held = 0
+
+    def _keep(self, run: str, ids: bytes) -> None:
+        self.known[run] = ids
+        self.held += EACH + 2 * len(run) + len(ids)
 
     def stream(self, text: str) -> Iterator[int]:
         """The ids of a run of characters, as soon as they are final."""
@@ -139,7 +144,7 @@ class Pieces:
         found = []
         for part in self._parts(run):
             if part not in self.known:
-                self.known[part] = np.array(self._run(part), "<i4").tobytes()
+                self._keep(part, np.array(self._run(part), "<i4").tobytes())
             found.append(self.known[part])
         return b"".join(found)
 
@@ -150,11 +155,12 @@ class Pieces:
         runs = self.runs.findall(SPACE + text.replace(" ", SPACE))
         known = self.known
         if new := {r for r in runs if r not in known}:
-            if len(known) + len(new) > KEPT_RUNS:
+            if self.held > KEPT:
                 known.clear()
-                new = set(runs)
+                self.held, new = 0, set(runs)
             for run in new:
-                known[run] = self._read(run)
+                if run not in known:
+                    self._keep(run, self._read(run))
         return b"".join(map(known.__getitem__, runs))
 
     def decode(self, ids: list[int] | np.ndarray) -> str:

@@ -58,12 +58,12 @@ def _presence(texts: list[np.ndarray], features: np.ndarray, total: int) -> np.n
 def label_posteriors(votes: np.ndarray, given: np.ndarray, rounds: int = 15) -> np.ndarray:
     """The chance that each text is toxic, given its votes (rows of 0 and 1) and the label someone gave it.
 
-    A voter that finds nothing abstains, which speaks for neither class. Within
-    a class each voter depends on one other voter at most, along a maximum
-    spanning tree of their conditional mutual information.
+    A voter that finds nothing abstains, which counts by how often it abstains
+    on texts of each class. Within a class each voter depends on one other voter
+    at most, along a maximum spanning tree of their conditional mutual information.
     """
     n, voters = votes.shape
-    toxic, trust = 0.05 + 0.9 * given, 0.1 * n  # as if a tenth more texts had 19 of 20 labels right
+    toxic, trust = 0.05 + 0.9 * given, 0.01 * n  # as if a hundredth more texts had 19 of 20 labels right
     for _ in range(rounds):
         sides = np.stack([1 - toxic, toxic])
         total = sides.sum(axis=1) + 1e-9
@@ -80,7 +80,7 @@ def label_posteriors(votes: np.ndarray, given: np.ndarray, rounds: int = 15) ->
         free[:1] = False
         says = (sides @ given + trust * np.array([0.05, 0.95])) / (total + trust)
         score = np.log(total / n)[:, None] + np.where(given > 0, np.log(says)[:, None], np.log(1 - says)[:, None])
-        score += votes[:, 0] * np.log(ones[:, :1]) if voters else 0
+        score += np.where(votes[:, 0] > 0, np.log(ones[:, :1]), np.log(1 - ones[:, :1])) if voters else 0
         for _ in range(voters - 1):
             k = int(np.argmax(np.where(free, best, -np.inf)))
             free[k] = False
@@ -90,7 +90,7 @@ def label_posteriors(votes: np.ndarray, given: np.ndarray, rounds: int = 15) ->
                 shared = total[c] * both[c, k, parent[k]]
                 yes = np.where(p, (shared + ones[c, k]) / (with_parent + 1), (total[c] * ones[c, k] - shared + ones[c, k]) / (alone + 1))
                 yes = np.clip(yes, 1e-6, 1 - 1e-6)
-                score[c] += votes[:, k] * np.log(yes)
+                score[c] += np.where(votes[:, k] > 0, np.log(yes), np.log(1 - yes))
             closer = gain[k] > best
             best, parent = np.where(closer, gain[k], best), np.where(closer, k, parent)
         toxic = 1 / (1 + np.exp(np.clip(score[0] - score[1], -50, 50)))
@@ -98,10 +98,11 @@ def label_posteriors(votes: np.ndarray, given: np.ndarray, rounds: int = 15) ->
 
 
 def _linear(x: np.ndarray, y: np.ndarray, rounds: int = 400, rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels, by Adam over all rows."""
+    """Logistic regression on soft labels, by Adam over all rows. Both labels weigh the same in total."""
+    weigh = (np.where(y > 0.5, 1 / max((y > 0.5).sum(), 1), 1 / max((y <= 0.5).sum(), 1)) * (y <= 0.5).sum()).astype(np.float32)
     w, m, v = (np.zeros(x.shape[1] + 1, np.float32) for _ in range(3))
     for k in range(1, rounds + 1):
-        error = ((1 / (1 + np.exp(-(x @ w[:-1] + w[-1])))) - y).astype(np.float32) / len(x)
+        error = ((1 / (1 + np.exp(-(x @ w[:-1] + w[-1])))) - y).astype(np.float32) * weigh / len(x)
         g = np.append(error @ x + decay * w[:-1], error.sum())
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         w -= rate * (m / (1 - 0.9**k)) / (np.sqrt(v / (1 - 0.99**k)) + 1e-8)

@@ -195,8 +195,10 @@ def nearest(vectors: DataFrame, asks: Column, n: int = 20, key: str = "vec_id",
     queries = whole.where("asks").select("vec_id", "vector").mapInPandas(asked, "list int, query_id long, query array<double>")
     queries = queries.join(F.broadcast(blocks), "list").select("list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "query_id", "query")
     found = queries.groupBy("list", "block").cogroup(owned.groupBy("list", "block")).applyInPandas(compared, "query_id long, found array<struct<far: double, vec_id: long>>")
-    best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, n).alias("found"))
-    ranked = best.select("query_id", F.posexplode("found").alias("rank", "found"))
+    best = found.groupBy("query_id").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
+    # a vector of several lists is found as often; once sorted, its repeats follow each other
+    new = F.expr("filter(found, (x, k) -> k = 0 or x.vec_id <> found[k - 1].vec_id)")
+    ranked = best.select("query_id", F.slice(new, 1, n).alias("found")).select("query_id", F.posexplode("found").alias("rank", "found"))
     return ranked.select("query_id", (F.col("rank") + 1).alias("rank"), "found.vec_id", (-F.col("found.far")).alias("score"))
 
 
