@@ -230,6 +230,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE, key: str = "doc_id", text: str =
             out = []
             for own, lang in zip(rows["text"], rows["lang"]):
                 words = _words(own)
+                words *= -(-RUN // max(1, len(words))) if len(words) < RUN else 1  # a short text is read again and again
                 for begin in sorted({int(x) for x in np.linspace(0, max(0, len(words) - RUN), RUNS)}):
                     if len(run := words[begin:begin + RUN]) == RUN:
                         out.append((" ".join(run), lang))
@@ -246,9 +247,9 @@ def fit(docs: DataFrame, sample: int = SAMPLE, key: str = "doc_id", text: str =
         lexicon |= set(counts.index[(counts >= 3) & (counts >= LEXICON_SHARE * counts.sum())])
     number = {lang: k for k, lang in enumerate(languages)}
     labelled = [[(w, number[lang]) for w in run.split(" ")] for run, lang in zip(rows["run"], rows["lang"])]
-    labelled += labelled[: -len(labelled) % JOINED]
+    labelled += [labelled[k % len(labelled)] for k in range(-len(labelled) % JOINED)]
     sequences = [sum(labelled[k:k + JOINED], []) for k in range(0, len(labelled), JOINED)]
-    return LanguageModel(languages, lexicon, *_train([s for s in sequences if len(s) == JOINED * RUN], len(languages), lexicon))
+    return LanguageModel(languages, lexicon, *_train(sequences, len(languages), lexicon))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,7 +260,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return marked.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
-def with_one_language(docs: DataFrame, share: float = 1 / 3) -> DataFrame:
-    """The documents of which one learnt language has at least ``share`` of the words."""
-    found = fit(docs.where(fold("doc_id", FOLDS) != HELD_OUT)).identify(F.col("text"))
-    return docs.where(found["score"] >= share)
+def with_one_language(docs: DataFrame, share: float = 0.5) -> DataFrame:
+    """The documents of which one learnt language has at least ``share`` of the words.
+
+    Documents without letters go. If no document names its language, nothing
+    can be learnt and all stay. Repeated rows are each judged alike.
+    """
+    model = fit(docs.where(fold("doc_id", FOLDS) != HELD_OUT))
+    return docs.where(model.identify(F.col("text"))["score"] >= share) if model.languages else docs

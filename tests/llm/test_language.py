@@ -3,6 +3,7 @@
 from itertools import product
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from agebook.llm import language
 
@@ -43,3 +44,22 @@ def test_long_and_odd_texts(spark, data_dir):
     model = language.fit(spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet"))
     got = list(model.predict(iter([None, "", "12 !", "the " * 450_000, "x" * 100_000, "of the and"])))
     assert got[:3] == [("und", 0.0)] * 3 and got[3][0] == got[5][0] == "en"
+
+
+def test_short_and_unspaced_texts_are_learnt(spark):
+    rows = [(k, t, lang) for k, (t, lang) in enumerate([("good day", "en"), ("今日は良い天気です", "ja"), ("guten tag", "de")] * 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(docs)
+    assert [lang for lang, _ in model.predict(iter(["good day", "良い天気", "guten tag"]))] == ["en", "ja", "de"]
+    assert [lang for lang, _ in language.fit(docs.where("doc_id = 0")).predict(iter(["day"]))] == ["en"]
+
+
+def test_mixed_texts_go_and_all_stay_without_labels(spark):
+    words = {"en": "the house is on a green hill near our river", "es": "una casa verde con flores junto al camino", "de": "und dieses schöne haus steht zwischen hohen bäumen"}
+    rows = [(k, " ".join([t] * 3), lang) for k in range(40) for lang, t in words.items()]
+    rows += [(1000, " ".join(words.values()), None), (1001, "12 !", None), (1000, words["en"], None), (None, words["de"], "de")]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, lang string, score int")
+    kept = language.with_one_language(docs)
+    assert kept.columns == docs.columns and kept.count() == docs.count() - 2
+    assert language.with_one_language(docs.withColumn("lang", F.lit(None).cast("string"))).count() == docs.count()
+    assert language.with_one_language(docs.limit(0)).count() == 0

@@ -47,5 +47,5 @@ def test_empty_and_unlabelled(spark, tmp_path):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     assert [(r.doc_id, round(r.score, 9), r.predicted) for r in toxicity.document_toxicity(spark, folder).collect()] == [(1, 0.0, 0)]
     assert [(r.lang_pred, r.score) for r in language.document_languages(spark, folder).collect()] == [("und", 0.0)]
-    assert corpus_pipeline.run(spark, folder).count() == 0
+    assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == {1}  # without any known language none is rejected
     assert toxicity.without_toxic(docs.limit(0), folder).count() == 0
