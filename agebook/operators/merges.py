@@ -94,11 +94,12 @@ def approved_rows(approvals: DataFrame, origin: str = "web") -> DataFrame:
 def apply_approvals(stored: DataFrame, approved: DataFrame, overwrite_actuals: bool = False) -> DataFrame:
     """The stored ledger with approved rows upserted. Actual rows win over
     approvals unless ``overwrite_actuals`` is set, and a stored row that was
-    approved later stays. A replaced row keeps its first load time; a new one
+    approved later stays (if the ledger tells when). A replaced row keeps its first load time; a new one
     is loaded when it is approved."""
     keys = ["client_id", "month", "description"]
-    newer = stored.where("predicted").groupBy(*keys).agg(F.max("approved_at").alias("_before"))
-    approved = approved.join(newer, keys, "left").where("_before is null or approved_at >= _before").drop("_before")
+    if "approved_at" in stored.columns:
+        newer = stored.where("predicted").groupBy(*keys).agg(F.max("approved_at").alias("_before"))
+        approved = approved.join(newer, keys, "left").where("_before is null or approved_at >= _before").drop("_before")
     if not overwrite_actuals:
         actual = stored.where(~F.col("predicted")).select(*keys)
         approved = approved.join(actual, keys, "left_anti")
