@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from agebook.functions.names import Corrections
 from agebook.functions.names import loose_key, plain_key
+from agebook.operators import audit as au
 from agebook.operators import features as feat
 from agebook.operators import forecasts as fc
 from agebook.operators import ingest as ig
@@ -598,6 +599,18 @@ def upload_footing(spark, root):
     return ig.upload_footing(u.cells, u.roles(), u.filtered())
 
 
+def ledger_audit(spark, root):
+    """Where the ledger differs from the uploads; uploaded tenant names that
+    match no tenant are written as a side table."""
+    c = Context(spark, root)
+    u = Upload(c)
+    resolved = mg.client_resolve(u.cells, c.t.tenants)
+    side_output(spark, "unknown_tenants", resolved.where("matched_id is null").select("client_name"))
+    times = u.cells.groupBy("upload_id").agg(F.max("uploaded_at").alias("uploaded_at"))
+    rows = u.filtered().where("keep_upload").drop("uploaded_at").join(times, "upload_id")
+    return au.ledger_audit(au.uploaded_balances(rows, resolved, c.corrections), au.booked_balances(c.t.ar_ledger, c.corrections))
+
+
 def client_resolve(spark, root):
     c = Context(spark, root)
     resolved = mg.client_resolve(c.t.sheet_cells, c.t.tenants)
