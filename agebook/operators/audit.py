@@ -20,10 +20,12 @@ def uploaded_balances(rows: DataFrame, resolved: DataFrame, corr: Corrections) -
     """
     known = resolved.where("matched_id is not null").select("client_name", F.col("matched_id").alias("client_id"))
     named = add_clean_key(rows.join(known, "client_name"), "description", "clean_key", corr)
-    newest = named.groupBy(*CUSTOMER).agg(F.max(F.struct("uploaded_at", "upload_id")).alias("_new"))
-    own = named.join(newest, CUSTOMER).where(F.col("upload_id") == F.col("_new.upload_id"))
-    last = own.groupBy(*CUSTOMER, "description").agg(F.max_by(F.struct(*BUCKETS), F.struct("sheet_idx", "row_idx")).alias("b"))
-    return last.groupBy(*CUSTOMER).agg(*[F.sum(f"b.{b}").alias(b) for b in BUCKETS])
+    file = ["uploaded_at", "upload_id"]
+    last = named.repartition(*CUSTOMER).groupBy(*CUSTOMER, *file, "description").agg(
+        F.max(F.struct("sheet_idx", "row_idx", *BUCKETS)).alias("b"))
+    files = last.groupBy(*CUSTOMER, *file).agg(*[F.sum(f"b.{b}").alias(b) for b in BUCKETS])
+    newest = files.groupBy(*CUSTOMER).agg(F.max(F.struct(*file, *BUCKETS)).alias("b"))
+    return newest.select(*CUSTOMER, *[F.col(f"b.{b}").alias(b) for b in BUCKETS])
 
 
 def booked_balances(ar_ledger: DataFrame, corr: Corrections) -> DataFrame:
