@@ -11,22 +11,28 @@ from agebook.operators import ingest as ig
 from agebook.operators import merges as mg
 from agebook.session import scratch_path
 from agebook.sources.ledger import BUCKETS
+from agebook.sources.store import materialised
 from agebook.streaming.upserts import file_stream, run_upsert_stream
 
 LOAD_COLS = ["client_id", "month", "description", *BUCKETS, "total", "predicted", "created_at"]
 
 
+def standard_rows(cells: DataFrame) -> DataFrame:
+    """Canonical ledger rows of all dated sheets. Headers and column roles, one
+    short row a sheet, are written once, so that cells are read for them once."""
+    headers = materialised(ig.header_detect(cells), "sheet-headers")
+    roles = materialised(ig.column_roles(cells, headers), "sheet-roles")
+    return ig.ledger_standardize(cells, headers, roles, ig.sheet_month(cells))
+
+
 def upload_documents(cells: DataFrame, tenants: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Ledger documents from uploaded workbooks with tenant ids resolved.
 
     Returns (documents, failed workbooks, resolved names). A workbook that
     yields no customer rows at all is reported as failed and loads nothing.
     """
-    accepted, _ = ig.workbook_scan(cells)
-    headers = ig.header_detect(accepted)
-    months = ig.sheet_month(accepted)
-    roles = ig.column_roles(accepted, headers)
-    rows = ig.total_derive(ig.row_filter(ig.ledger_standardize(accepted, headers, roles, months)))
+    accepted = ig.excel_cells(cells)
+    rows = materialised(ig.total_derive(ig.row_filter(standard_rows(accepted))).where("keep_upload"), "upload-rows")
     failed = ig.failed_workbooks(accepted, rows)
     docs = ig.aging_reshape(rows)
     resolved = mg.client_resolve(docs.select("client_name"), tenants)
