@@ -31,10 +31,11 @@ def test_repeated_and_blank_labels(spark):
     assert sorted((r.col_idx, r.label, r.value) for r in found) == [(0, "Name", "A"), (1, "Total", "1"), (2, "col_2", "2"), (3, "Total.1", "3")]
 
 
-def test_sheets_are_dated_without_sorting_their_cells(spark):
-    plan = ig.sheet_month(made_up(spark, [{0: ["Name"]}]))._jdf.queryExecution().executedPlan().toString()
-    scan = plan[plan.rindex("HashAggregate"):]
-    assert "SortAggregate" not in scan and "Sort " not in scan
+def test_sheets_are_dated_without_sorting_their_cells(spark, tmp_path):
+    made_up(spark, [{0: ["Name"]}]).write.parquet(str(tmp_path / "cells"))
+    plan = ig.sheet_month(spark.read.parquet(str(tmp_path / "cells")))._jdf.queryExecution().executedPlan().toString()
+    before_exchange = plan[plan.rindex("Exchange"):]
+    assert "HashAggregate" in before_exchange and "Sort" not in before_exchange
 
 
 @pytest.mark.parametrize("job", [jobs.workbook_scan, jobs.header_reframe, jobs.column_roles, jobs.ledger_standardize, jobs.row_filter, jobs.total_derive,
