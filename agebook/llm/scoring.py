@@ -9,16 +9,18 @@ be scored meet by parts of the hash range.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agebook.llm.sampling import fold
-from agebook.llm.storage import stored
+from agebook.llm.storage import Steps, stored
 from agebook.llm.words import Words, groups, mixed
 from agebook.sources.tables import Tables
 
@@ -33,9 +35,21 @@ DISCOUNT = 0.5
 #: Tokens of the corpus for each part of the hash range.
 PART_TOKENS = 4_000_000
 
+#: About how many bytes of text a token has.
+TOKEN_BYTES = 6
+
+#: Bits of the largest bitmap of repeated pairs, and of a block of it, as powers of 2.
+MOST_BITS, BLOCK_BITS = 27, 20
+
 #: The hash of a text's end; word hashes are even.
 END = np.uint64(1)
 
+#: Texts are scored in up to so many runs, so that only a share of their n-grams is on the way at a time.
+RUNS = 6
+
+#: Columns of a table of values.
+TABLE = {"key": "<i8", "n": "<u4", "value": "<f8"}
+
 FOLDS, HELD_OUT = 7, 2
 
 
@@ -48,27 +62,6 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, of, np.diff(of, prepend=-1) > 0
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    keys, number, sizes = np.unique(keys, return_inverse=True, return_counts=True)
-    return keys, sizes if counts is None else np.bincount(number, counts, len(keys)).astype(np.int64)
-
-
-def _counted(texts: DataFrame, keys_of, schema: str) -> DataFrame:
-    """Sums over all texts of the int64 keys that ``keys_of`` finds in a group of words; each task adds up its own first."""
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for rows in batches:
-            for words in groups(rows["text"], lower=True):
-                new, n = _summed(keys_of(words))
-                keys, counts = _summed(np.concatenate([keys, new]), np.concatenate([counts, n]))
-                if len(keys) > 1 << 21:
-                    yield pd.DataFrame({"key": keys, "n": counts})
-                    keys, counts = keys[:0], counts[:0]
-        yield pd.DataFrame({"key": keys, "n": counts})
-
-    return texts.mapInPandas(counted, schema).groupBy("key").agg(F.sum("n").alias("n"))
-
-
 def _joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return mixed(context * np.uint64(0x9E3779B97F4A7C15) + shorter)
 
@@ -88,69 +81,141 @@ def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, list[tuple[int,
     return order, [(p, a, b) for p, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if b > a]
 
 
-def _counted_grams(texts: DataFrame, parts: int) -> DataFrame:
-    """Pairs and triples seen ``LEAST_SEEN`` times or more: ``size``, ``key``, ``context``, ``shorter`` and ``n``."""
+def _steps(ascending: np.ndarray) -> bytes:
+    """The differences of ascending numbers, all lowest bytes first: mostly zeros further on, which compress well."""
+    return np.diff(ascending, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_steps(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+class Repeated:
+    """A bitmap of the pairs seen ``LEAST_SEEN`` times or more, some others included; at most 2 ** ``MOST_BITS`` bits."""
+
+    def __init__(self, pairs: DataFrame):
+        bits = int(np.clip(np.ceil(np.log2(16 * max(pairs.count(), 1))), BLOCK_BITS, MOST_BITS))
+        self.shift = np.uint64(64 - bits)
+
+        def drawn(own: pd.DataFrame) -> pd.DataFrame:
+            hit = np.zeros(1 << BLOCK_BITS, bool)
+            hit[own["at"].to_numpy() & ((1 << BLOCK_BITS) - 1)] = True
+            return pd.DataFrame({"block": [int(own["at"].iloc[0]) >> BLOCK_BITS], "bits": [np.packbits(hit).tobytes()]})
+
+        at = pairs.select(F.shiftrightunsigned("key", 64 - bits).alias("at"))
+        blocks = at.groupBy(F.shiftright("at", BLOCK_BITS)).applyInPandas(drawn, "block long, bits binary").collect()
+        self.bits = np.zeros(1 << (bits - 3), np.uint8)
+        for block, own in blocks:
+            self.bits[block << (BLOCK_BITS - 3):(block + 1) << (BLOCK_BITS - 3)] = np.frombuffer(own, np.uint8)
+
+    def may_have(self, keys: np.ndarray) -> np.ndarray:
+        at = keys >> self.shift
+        return (self.bits[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
+
+
+def _counted(texts: DataFrame, parts: int, sizes: list[int], repeated: Broadcast | None = None) -> DataFrame:
+    """Words (size 1), and pairs and triples seen ``LEAST_SEEN`` times or more: ``size``, ``key``, ``context``, ``shorter`` and ``n``.
+    Of triples only those are counted whose pairs are ``repeated``, as no others can be."""
+    def keys_of(size: int, context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        return context if size == 1 else _joined(context, shorter)
+
     def packed(size: int, held: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
         context, shorter = (np.concatenate(x) for x in zip(*held))
-        keys, first, counts = np.unique(_joined(context, shorter), return_index=True, return_counts=True)
-        order, cuts = _by_part(keys, parts)
-        context, shorter, counts = context[first][order], shorter[first][order], counts[order].astype("<u4")
-        return pd.DataFrame([(size, p, context[a:b].tobytes(), shorter[a:b].tobytes(), counts[a:b].tobytes()) for p, a, b in cuts],
+        keys, first, counts = np.unique(keys_of(size, context, shorter), return_index=True, return_counts=True)
+        context, shorter = context[first], shorter[first]
+        if size == 3:  # dealt by their first two words, as ranges of those stay close together
+            order = np.argsort(context)
+            part = (context[order] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            cuts = np.searchsorted(part, np.arange(parts + 1).astype(np.uint64)).tolist()
+            cuts = [(p, a, b) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        else:
+            by_context = np.argsort(context)
+            order, cuts = _by_part(keys[by_context], parts)
+            order = by_context[order]
+        context, shorter, counts = context[order], shorter[order], counts[order].astype("<u4")
+        return pd.DataFrame([(size, p, _steps(context[a:b]), shorter[a:b].tobytes(), counts[a:b].tobytes()) for p, a, b in cuts],
                             columns=["size", "part", "contexts", "shorters", "counts"])
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = {2: [], 3: []}
+        held = {size: [] for size in sizes}
         for rows in batches:
             for words in groups(rows["text"], lower=True):
-                for size, (context, shorter, _) in enumerate(_grams(*_tokens(words)[:2]), 2):
-                    held[size].append((context, shorter))
-                    if sum(len(x) for x, _ in held[size]) > 1 << 21:
-                        yield packed(size, held[size])
-                        held[size] = []
+                tokens, of, _ = _tokens(words)
+                for size, (context, shorter, _) in enumerate([(tokens, np.zeros(len(tokens), np.uint64), of), *_grams(tokens, of)], 1):
+                    if size in held:
+                        if size == 3:
+                            may = repeated.value.may_have(context) & repeated.value.may_have(shorter)
+                            context, shorter = context[may], shorter[may]
+                        held[size].append((context, shorter))
+                        if sum(len(x) for x, _ in held[size]) > 1 << 21:
+                            yield packed(size, held[size])
+                            held[size] = []
         for size, own in held.items():
             if own:
                 yield packed(size, own)
 
     def summed(own: pd.DataFrame) -> pd.DataFrame:
-        context, shorter = (np.frombuffer(b"".join(own[c]), np.uint64) for c in ("contexts", "shorters"))
-        keys, first, number = np.unique(_joined(context, shorter), return_index=True, return_inverse=True)
+        size = own["size"].iloc[0]
+        context, shorter = np.concatenate([_from_steps(x) for x in own["contexts"]]), np.frombuffer(b"".join(own["shorters"]), np.uint64)
+        keys, first, number = np.unique(keys_of(size, context, shorter), return_index=True, return_inverse=True)
         n = np.bincount(number, np.frombuffer(b"".join(own["counts"]), "<u4"), len(keys)).astype(np.int64)
-        kept = n >= LEAST_SEEN
+        kept = n >= (1 if size == 1 else LEAST_SEEN)
         first = first[kept]
-        return pd.DataFrame({"size": own["size"].iloc[0], "key": keys[kept].view(np.int64), "context": context[first].view(np.int64), "shorter": shorter[first].view(np.int64), "n": n[kept]})
+        return pd.DataFrame({"size": size, "key": keys[kept].view(np.int64), "context": context[first].view(np.int64), "shorter": shorter[first].view(np.int64), "n": n[kept]})
 
     chunks = texts.mapInPandas(found, "size int, part long, contexts binary, shorters binary, counts binary")
     return chunks.groupBy("size", "part").applyInPandas(summed, "size int, key long, context long, shorter long, n long")
 
 
-def _values(counts: DataFrame, grams: DataFrame, unseen: float, total: int) -> DataFrame:
-    """``key``, ``n``, whether it is a ``word``, and the ``value`` it adds to a text's log10 probability.
+def _values(short: DataFrame, count_triples: Callable[[], DataFrame], unseen: float, total: int, steps: tuple[Steps, Steps]) -> DataFrame:
+    """``key``, ``n`` and the ``value`` it adds to a text's log10 probability, for words, pairs and triples.
 
     A context's counts less ``DISCOUNT`` give its successors' chances; what is
     left of 1 goes to the next shorter context. Every n-gram adds what its
     context's share left is (``left``), as another word or the text's end
     follows; a known one also adds how much likelier it is than the shorter
-    one says (``gain``).
+    one says (``gain``). Each table is removed as soon as the ones made from it
+    are there. ``steps``: for the counts of words and pairs, and for what this returns.
     """
+    counted, kept = steps
     def with_left(known: DataFrame, longer: DataFrame) -> DataFrame:
         own = longer.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("n") - DISCOUNT).alias("own"))
         left = F.log10(F.greatest(1 - F.coalesce("own", F.lit(0.0)) / F.col("n"), F.lit(1e-9)))
         return known.join(own, "key", "left").withColumn("left", left).drop("own")
 
-    def with_chance(longer: DataFrame, known: DataFrame) -> DataFrame:
+    def with_chance(longer: DataFrame, known: DataFrame, held: Steps, to: Steps) -> DataFrame:
         context = known.select(F.col("key").alias("context"), F.col("n").alias("of"), F.col("left").alias("open"))
         shorter = known.select(F.col("key").alias("shorter"), F.col("log").alias("below"))
+        half = Steps(held.spark)
+        share = (F.col("n") - DISCOUNT) / F.col("of")
+        found = half.stored(longer.join(context, "context").select("key", "shorter", "n", share.alias("share"), "open"), "valued")
+        held.clear()
         backed = F.col("open") + F.col("below")
-        log = F.log10((F.col("n") - DISCOUNT) / F.col("of") + F.pow(F.lit(10.0), backed))
-        return longer.join(context, "context").join(shorter, "shorter").select("key", "n", log.alias("log"), (log - backed).alias("gain"))
+        log = F.log10(F.col("share") + F.pow(F.lit(10.0), backed))
+        found = to.stored(found.join(shorter, "shorter").select("key", "n", log.alias("log"), (log - backed).alias("gain")), "valued")
+        half.clear()
+        return found
 
-    pairs, triples = grams.where("size = 2"), grams.where("size = 3")
+    counts, pairs = short.where("size = 1"), short.where("size = 2")
     log = F.log10((1 - unseen) * F.col("n") / total)
-    words = stored(with_left(counts.select("key", "n", log.alias("log"), log.alias("gain")), pairs), "valued")
-    two = stored(with_left(with_chance(pairs, words), triples), "valued")
-    three = with_chance(triples, two).withColumn("left", F.lit(0.0))
-    return words.withColumn("word", F.lit(True)).unionByName(two.unionByName(three).withColumn("word", F.lit(False))).select(
-        "key", "n", "word", (F.col("gain") + F.col("left")).alias("value"))
+    words = kept.stored(with_left(counts.select("key", "n", log.alias("log"), log.alias("gain")), pairs), "valued")
+    chances = Steps(kept.spark)
+    two = with_chance(pairs, words, counted, chances)
+    triples = counted.stored(count_triples(), "grams")
+    two = kept.stored(with_left(two, triples), "valued")
+    chances.clear()
+    three = with_chance(triples, two, counted, kept).select("key", "n", F.col("gain").alias("value"))
+    return words.unionByName(two).select("key", "n", (F.col("gain") + F.col("left")).alias("value")).unionByName(three)
+
+
+def _tables(values: DataFrame, parts: int) -> DataFrame:
+    """One row for each part of the hash range, with its keys in order, their counts and values."""
+    def packed(own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values("key")
+        return pd.DataFrame({"part": own["part"].iloc[:1], **{c: [own[c].to_numpy(kind).tobytes()] for c, kind in TABLE.items()}})
+
+    part = F.pmod(F.shiftrightunsigned("key", 8), F.lit(parts)).alias("part")
+    return values.select("key", "n", "value", part).groupBy("part").applyInPandas(packed, "part long, key binary, n binary, value binary")
 
 
 def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -165,12 +230,17 @@ def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"), F.coalesce(learnt, F.lit(False)).alias("learnt"))
     texts = rows.where("learnt").select("text")
-    counts = stored(_counted(texts, lambda words: _tokens(words)[0].view(np.int64), "key long, n long"), "words")
-    total, kinds, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) + F.count("*")).first()[0]
+    parts = size // (PART_TOKENS * TOKEN_BYTES) + 1
+    counted, valued, tabled = Steps(spark), Steps(spark), Steps(spark)
+    short = counted.stored(_counted(texts, parts, [1, 2]), "grams")
+    total, kinds, once = short.where("size = 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
     unseen = min(0.5, max(once, 1) / (total + 1)) if total else 1.0
-    parts = total // PART_TOKENS + 1
-    values = stored(_values(counts, stored(_counted_grams(texts, parts), "grams"), unseen, max(total, 1)), "values")
+    repeated = spark.sparkContext.broadcast(Repeated(short.where("size = 2")))
+    values = _values(short, lambda: _counted(texts, parts, [3], repeated), unseen, max(total, 1), (counted, valued))
     frequent = values.where(F.col("n") >= WORD_SHARE * total).toPandas().sort_values("key")
+    tables = tabled.stored(_tables(values.where(F.col("n") < WORD_SHARE * total), parts), "values")
+    valued.clear()
     sent = spark.sparkContext.broadcast((frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.float64), frequent["value"].to_numpy(np.float64)))
     base = float(np.log10(total + kinds + 1))
     unseen_log = float(np.log10(unseen))
@@ -197,13 +267,17 @@ def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str
                 known, count, score = looked_up(tokens, sent.value)
                 adding = lambda x, of=of: np.bincount(of, x, words.texts)
                 sums, asked = adding(score), [(True, tokens[~known], of[~known])]
-                for context, shorter, place in _grams(tokens, of):
+                pairs, triples = _grams(tokens, of)
+                for context, shorter, place in (pairs, triples):
                     keys = _joined(context, shorter)
+                    may = repeated.value.may_have(keys) if place is pairs[2] else repeated.value.may_have(context) & repeated.value.may_have(shorter)
+                    keys, place = keys[may], place[may]
                     hit, _, value = looked_up(keys, sent.value)
                     sums += adding(value, place)
                     asked.append((False, keys[~hit], place[~hit]))
+                places = at + np.arange(words.texts)
                 yield pd.DataFrame({
-                    "at": at + np.arange(words.texts), "doc_id": own["doc_id"].to_numpy(), "learnt": own["learnt"].to_numpy(), "n_tokens": words.counts + 1,
+                    "at": places, "part": places % parts, "doc_id": own["doc_id"].to_numpy(), "learnt": own["learnt"].to_numpy(), "n_tokens": words.counts + 1,
                     "n_known": adding(known).astype(np.int64), "base_score": adding(np.log10(count + 1)) - base * (words.counts + 1), "score": sums,
                 }).astype({"doc_id": "Int64"})
                 for word, keys, place in asked:
@@ -217,14 +291,15 @@ def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str
         for found in scored(batches):
             yield found.reindex(columns=names)
 
-    schema = "at long, doc_id long, learnt boolean, n_tokens long, n_known long, base_score double, score double, part long, word boolean, keys binary, places binary"
+    sums = "at long, doc_id long, learnt boolean, n_tokens long, n_known long, base_score double, score double"
+    schema = f"{sums}, part long, word boolean, keys binary, places binary"
     names = [c.split(" ")[0] for c in schema.split(", ")]
-    out = stored(rows.mapInPandas(whole, schema), "scored")
 
-    def rare(_: tuple, asked: pd.DataFrame, valued: pd.DataFrame) -> pd.DataFrame:
-        valued = valued.sort_values("key")
-        table = valued["key"].to_numpy(np.int64), valued["n"].to_numpy(np.float64), valued["value"].to_numpy(np.float64)
-        sums = []
+    def completed(asked: pd.DataFrame, valued: pd.DataFrame) -> pd.DataFrame:
+        """The rows of texts as they are, and a row for each text with what its rarer words and n-grams of a part add."""
+        table = tuple(np.frombuffer(b"".join(valued[c]), kind) for c, kind in TABLE.items())
+        whole, asked = asked[asked["keys"].isna()], asked[asked["keys"].notna()]
+        found = [whole[names[:7]]]
         for at, word, keys, places in zip(asked["at"], asked["word"], asked["keys"], asked["places"]):
             hit, count, value = looked_up(np.frombuffer(keys, np.uint64), table)
             if word:
@@ -232,19 +307,21 @@ def score_texts(docs: DataFrame, learnt: Column, key: str = "doc_id", text: str
             else:
                 hit, count = np.zeros(len(hit), bool), np.zeros(len(hit))
             texts, number = np.unique(np.frombuffer(places, "<u2"), return_inverse=True)
-            sums.append(pd.DataFrame({"at": at + texts.astype(np.int64), "n_known": np.bincount(number, hit).astype(np.int64), "base_score": np.bincount(number, np.log10(count + 1)), "score": np.bincount(number, value)}))
-        if not sums:
-            return pd.DataFrame({"at": [], "n_known": [], "base_score": [], "score": []})
-        return pd.concat(sums).groupby("at", as_index=False).sum()
-
-    part = F.pmod(F.shiftrightunsigned("key", 8), F.lit(parts)).alias("part")
-    asked = out.where("part IS NOT NULL").select("at", "part", "word", "keys", "places")
-    others = values.where(F.col("n") < WORD_SHARE * total).select("key", "n", "value", part)
-    sums = asked.groupBy("part").cogroup(others.groupBy("part")).applyInPandas(rare, "at long, n_known long, base_score double, score double")
-    sums = sums.groupBy("at").agg(*[F.sum(c).alias(f"rare_{c}") for c in ("n_known", "base_score", "score")])
-    added = lambda c: (F.col(c) + F.coalesce(f"rare_{c}", F.lit(0))).alias(c)
-    return out.where("part IS NULL").join(sums, "at", "left").select(
-        "doc_id", "learnt", "n_tokens", added("n_known"), F.lit(total).cast("long").alias("train_tokens"), added("base_score"), added("score"))
+            found.append(pd.DataFrame({"at": at + texts.astype(np.int64), "n_tokens": 0, "n_known": np.bincount(number, hit).astype(np.int64),
+                                       "base_score": np.bincount(number, np.log10(count + 1)), "score": np.bincount(number, value)}))
+        out = pd.concat([x for x in found if len(x)] or found).reindex(columns=names[:7])
+        return out.astype({"doc_id": "Int64", "learnt": "boolean", "n_tokens": "Int64", "n_known": "Int64"})
+
+    runs = min(RUNS, parts)
+    out = []
+    for run in range(runs):
+        own = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(runs)) == run)
+        asked = own.mapInPandas(whole, schema)
+        found = asked.groupBy("part").cogroup(tables.groupBy("part")).applyInPandas(completed, sums).groupBy("at").agg(
+            F.max("doc_id").alias("doc_id"), F.max("learnt").alias("learnt"), *[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+        out.append(stored(found.drop("at"), "scored"))
+    tabled.clear()
+    return reduce(DataFrame.unionByName, out).select("doc_id", "learnt", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 
 from agebook.llm import scoring
 from agebook.llm.trie import EliasFano, Trie, build
+from agebook.session import checkpoint_dir
 
 
 def test_elias_fano_returns_what_was_put_in():
@@ -86,3 +88,12 @@ def test_nothing_learnt(spark):
     rows = scoring.score_texts(docs, docs["doc_id"] > 5).collect()
     assert sorted((r.n_tokens, r.n_known, r.train_tokens, r.score) for r in rows) == [(1, 0, 0, 0.0), (3, 0, 0, 0.0)]
     assert scoring.score_texts(docs.limit(0), docs["doc_id"] > 5).count() == 0
+
+
+def test_only_the_scores_stay_on_disk(spark):
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    docs = spark.range(200).selectExpr("id doc_id", "concat_ws(' ', 'some words', id % 7, id % 5, 'come again') text")
+    before = set(folder.glob("*/_SUCCESS"))
+    scores = scoring.score_texts(docs, docs["doc_id"] % 5 != 1)
+    assert {p.parent.name.split("-")[0] for p in set(folder.glob("*/_SUCCESS")) - before} == {"scored"}
+    assert scores.count() == 200
