@@ -256,7 +256,7 @@ def upload_footing(cells: DataFrame, roles: DataFrame, filtered: DataFrame) -> D
 
     named = F.lower(strip(F.regexp_replace(F.col("description"), ":$", ""))).isin(SUMMARY_NAMES)
     columns = {part: c.removesuffix("_col") for part, c in FOOTED.items()}
-    amounts = _amount_rows(cells, roles.withColumn("header_row", F.lit(-1)), amount)
+    amounts = materialised(_amount_rows(cells, roles.withColumn("header_row", F.lit(-1)), amount), "sheet-amounts")
     rows = filtered.select(*ROW, "keep_upload", named.alias("_named")).join(amounts, ROW, "left")
     last = F.max(F.when(F.col("_named"), F.struct("row_idx", *columns.values())))
     sheets = rows.groupBy(*SHEET).agg(F.count_if("keep_upload").alias("customers"), last.alias("_last"),
