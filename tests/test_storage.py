@@ -6,6 +6,7 @@ import time
 from pathlib import Path
 
 from agebook.sources.store import materialised
+from agebook.streaming.state import VersionedTable
 
 
 def shuffled():
@@ -27,3 +28,10 @@ def left_of(write):
 def test_steps_free_their_shuffles(spark):
     sums = spark.range(1000).selectExpr("id % 7 k", "id").groupBy("k").sum("id")
     assert not left_of(lambda: materialised(sums, "sums"))
+
+
+def test_stream_tables_free_their_shuffles(spark, tmp_path):
+    counts = spark.range(1000).selectExpr("id % 5 k").groupBy("k").count()
+    table = VersionedTable(spark, str(tmp_path))
+    assert not left_of(lambda: table.write(0, counts))
+    assert table.read().count() == 5
