@@ -5,7 +5,7 @@ import random
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from agebook.llm.pieces import encode_documents, pieces
+from agebook.llm.pieces import Pieces, encode_documents, pieces
 from agebook.llm.vocabulary import tokenizer_file
 
 
@@ -33,6 +33,21 @@ def test_long_run_is_handed_over_early(model):
     assert next(stream) > 0  # long before the end is read
 
 
+def test_shared_beginnings_are_read_once(model):
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *args):
+            self.asked += 1
+            return super().get(*args)
+
+    library, own = SentencePieceProcessor(model_proto=model), Pieces(model)
+    own.sizes = Counted(own.sizes)
+    texts = ["internationalisation" + a + b for a in "abcdefgh" for b in "xyz"]
+    assert [list(memoryview(i).cast("i")) for i in own.encode_all([*texts, None, texts[0]])] == [*library.encode(texts), [], library.encode(texts[0])]
+    assert own.sizes.asked < 4 * len(texts)
+
+
 def test_rows(spark, model):
     docs = spark.createDataFrame([(1, "a cat", 1), (2, None, 1), (2, "", 1)], "doc_id long, text string, ids int")
     rows = sorted(tuple(r) for r in encode_documents(docs, model).collect())
